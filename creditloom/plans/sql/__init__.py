@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw
+book tables registered as views under their names. Tests run each statement
+and compare it with the Spark job."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text stored as ``<name>.sql`` beside this module."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+                  if p.name.endswith(".sql"))
