@@ -98,3 +98,21 @@ def distinct_first(df: DataFrame, ignore: Sequence[str] = ("line_no",),
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     return df.groupBy(*cols).agg(*aggs)
+
+
+def first_k_in_order(df: DataFrame, keys: Sequence[str], order: str, value: str, k: int,
+                     name: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Per key, the ``value`` of its first ``k`` rows by the unique numeric
+    ``order`` column, as an array in that order.
+
+    Each order range (bucket) keeps only its own first ``k`` rows, so a key
+    with many rows contributes at most ``k`` candidates per bucket to the
+    final per-key list."""
+    b = "_fk_bucket"
+    ranked = (df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)))
+              .withColumn("_fk_r", F.row_number().over(
+                  Window.partitionBy(*keys, b).orderBy(order))))
+    cand = ranked.where(F.col("_fk_r") <= k)
+    pairs = F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
+    return (cand.groupBy(*keys).agg(F.slice(F.array_sort(pairs), 1, k).alias("_fk"))
+            .select(*keys, F.transform("_fk", lambda s: s["v"]).alias(name)))
