@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import pytest
 
@@ -51,10 +50,6 @@ def _norm(v, digits: int = 9):
     return v
 
 
-def normalised_rows(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     import duckdb
     con = duckdb.connect()
@@ -67,15 +62,26 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 9) -> None:
-    """The Spark result equals the SQL result as a multiset of rows, with
-    doubles rounded to ``digits`` places and columns compared by name."""
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float)
+                 else (2, repr(v)) for v in row)
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, sql: str, folder: str, tol: float = 1e-9) -> None:
+    """The Spark result equals the SQL result as a multiset of rows, columns
+    compared by name and doubles within ``tol``."""
     cols, expected = duckdb_rows(sql, folder)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    got = normalised_rows([tuple(r) for r in spark_df.collect()], digits)
-    want = normalised_rows(expected, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
+    got = sorted((tuple(_norm(v, 15) for v in r) for r in spark_df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(v, 15) for v in r) for r in expected), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
