@@ -53,7 +53,7 @@ def normalised_exposure(df: DataFrame, group: list[str], order: list[str], weigh
     tagged = tagged.withColumn(
         "_last", w.isNotNull() & (F.sum(w.isNotNull().cast("int")).over(
             from_end.rowsBetween(Window.unboundedPreceding, Window.currentRow)) == 1))
-    share = w / F.col("_T")
+    share = F.try_divide(w, F.col("_T"))
     others = F.sum(F.when(~F.col("_last"), share)).over(whole)
     bad = (F.col("_neg") == 1) | (F.col("_T") <= 0)
     exposure = (F.when(bad, F.lit(None).cast("double"))
