@@ -27,7 +27,7 @@ GC = "GC"
 MAX_CODES = 10_000
 
 
-def _weight_columns(model: DataFrame, stem: str) -> list[str]:
+def weight_columns(model: DataFrame, stem: str) -> list[str]:
     """Model columns of one kind (``cwgt`` or ``iwgt``) found by name in any
     case, in numeric order."""
     found = [(int(c[len(stem):]), c) for c in model.columns
@@ -37,13 +37,13 @@ def _weight_columns(model: DataFrame, stem: str) -> list[str]:
 
 def decode_country(model: DataFrame) -> F.Column:
     """``C`` + two-digit k of the largest k whose cwgtk equals 1; null if none."""
-    cols = _weight_columns(model, "cwgt") or [f"cwgt{k}" for k in range(1, N_COUNTRY_FACTORS + 1)]
+    cols = weight_columns(model, "cwgt") or [f"cwgt{k}" for k in range(1, N_COUNTRY_FACTORS + 1)]
     return F.coalesce(*[F.when(F.col(c) == 1, numbered_code("C", int(c[4:]))) for c in reversed(cols)])
 
 
 def industry_weights_long(model: DataFrame, id_cols: list[str]) -> DataFrame:
     """Wide industry weights as rows ``(*id_cols, Code, Weight)`` with Weight > 0."""
-    cols = _weight_columns(model, "iwgt") or [f"iwgt{k}" for k in range(1, N_INDUSTRY_FACTORS + 1)]
+    cols = weight_columns(model, "iwgt") or [f"iwgt{k}" for k in range(1, N_INDUSTRY_FACTORS + 1)]
     pairs = F.array(*[F.struct(numbered_code("N", int(c[4:])).alias("Code"),
                                F.col(c).cast("double").alias("Weight")) for c in cols])
     return (model.select(*id_cols, F.explode(pairs).alias("_p"))
@@ -179,7 +179,7 @@ def loading_sources(issuers_gc: DataFrame, loadings: DataFrame, model: FactorMod
 
     # Peer means over the replaced issuers, zeros counted, on the wide table.
     peers = pairs.where(F.col("securityType").isNotNull())
-    wcols = _weight_columns(model.firms, "iwgt")
+    wcols = weight_columns(model.firms, "iwgt")
     means = peers.groupBy("securityType").agg(
         *[F.avg(F.col(c)).alias(c) for c in wcols], F.avg("RSQ").alias("RSQ"))
     peer_rsq = means.select("securityType", "RSQ")
@@ -247,7 +247,7 @@ def enrich_corporates(issuers: DataFrame, loadings: DataFrame, model: FactorMode
 def enrichment_audit(issuers: DataFrame, loadings: DataFrame, model: FactorModel,
                      options: ConvertOptions = ConvertOptions()) -> DataFrame:
     """Findings per GC issuer name: private, no_loadings, lost, still_null."""
-    gc = gc_issuers(issuers)
+    gc = gc_issuers(issuers).where(F.col("counterpartyName").isNotNull())
     names = gc.select(F.col("counterpartyName").alias("Name")).distinct()
     pub = (_public_join(gc, model).groupBy(F.col("counterpartyName").alias("Name"))
            .agg(F.max(F.col("public").cast("int")).alias("_pub")))
