@@ -54,7 +54,8 @@ def normalise_pid(c: str | Column) -> Column:
 
 def numbered_code(prefix: str, k: int | Column) -> Column:
     """Factor code such as ``N07`` or ``C03`` from a family prefix and a number."""
-    k = F.lit(k) if isinstance(k, int) else k
+    if isinstance(k, int):
+        return F.lit(f"{prefix}{k:02d}")
     return F.concat(F.lit(prefix), F.lpad(k.cast("string"), 2, "0"))
 
 

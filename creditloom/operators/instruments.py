@@ -138,9 +138,11 @@ def issuer_cohorts(issuers: DataFrame, pd_points: DataFrame | None) -> DataFrame
 
 
 def live_typed_keys(instruments: DataFrame, issuers: DataFrame, pd_points: DataFrame | None,
-                    as_of: dt.date = AS_OF, types: tuple[str, ...] | None = None) -> DataFrame:
+                    as_of: dt.date = AS_OF, types: tuple[str, ...] | None = None,
+                    with_class: bool = False) -> DataFrame:
     """Distinct ``(Name, Type, has_pd_curve)`` of instruments with a known type
-    and a known issuer (same name and class) whose key has not matured."""
+    and a known issuer (same name and class) whose key has not matured; with
+    ``with_class`` the asset class is carried too."""
     cohorts = issuer_cohorts(issuers, pd_points)
     typed = (instruments.where(F.col("asset_class") != MBS_CLASS)
              .select(instrument_key().alias("Name"), "counterpartyName", "asset_class",
@@ -148,8 +150,9 @@ def live_typed_keys(instruments: DataFrame, issuers: DataFrame, pd_points: DataF
              .where(F.col("Type").isNotNull() & F.col("Name").isNotNull()))
     if types is not None:
         typed = typed.where(F.col("Type").isin(*types))
+    extra = ["asset_class"] if with_class else []
     keyed = (typed.join(cohorts, ["counterpartyName", "asset_class"], "inner")
-             .select("Name", "Type", "has_pd_curve").distinct())
+             .select("Name", "Type", "has_pd_curve", *extra).distinct())
     return keyed.join(matured_keys(instruments, as_of), "Name", "left_anti")
 
 

@@ -118,6 +118,7 @@ def _typed_terms(b, as_of: dt.date) -> DataFrame:
     rows = rows.withColumn("Name", instrument_key()).where(F.col("Name").isNotNull())
     rows = rows.join(ops.matured_keys(b.instruments, as_of), "Name", "left_anti")
     return rows.select("Name", ops.style_type().alias("Type"), "has_pd_curve", "line_no",
+                       "asset_class",
                        "Economy", ops.pricing_curve().alias("PricingCurve"),
                        parse_date("MaturityDate").alias("MaturityDate"), "Coupon",
                        "CouponFrequency", "Margin", "RBCFactors")
