@@ -179,3 +179,17 @@ def convert_book(spark: SparkSession, root: str, options: ConvertOptions = DEFAU
                            F.lit(0).cast("bigint").alias("row_count"),
                            F.lit(0).cast("bigint").alias("distinct_names")))
     return summary.unionByName(header_only)
+
+
+def write_converted(spark: SparkSession, root: str, out: str, options: ConvertOptions = DEFAULTS,
+                    fmt: str = "csv") -> Bundle:
+    """Convert the book under ``root`` and write the bundle under ``out``:
+    numbered split tables in dependency order, then MBS and portfolio tables.
+    A strict run stops before anything is written."""
+    from ..sources.bundle import write_bundle
+    b = read_book(spark, root)
+    if options.strict:
+        strict_check(b)
+    bundle = convert(b, options)
+    write_bundle(bundle.tables, out, WRITE_ORDER, fmt)
+    return bundle
