@@ -27,6 +27,7 @@ from .instruments import _typed_terms
 from .issuers import issuer_rows
 from .loadings import loading_table_rows
 from .mbs import mbs_tables
+from ..sources.bundle import summary_kind
 
 DEFAULTS = ConvertOptions()
 # Bundle table kinds in write (dependency) order; loading kinds are
@@ -143,17 +144,6 @@ def convert(b: Book, options: ConvertOptions = DEFAULTS) -> Bundle:
     return Bundle(tables)
 
 
-def summary_kind(kind: str) -> str:
-    """Summary name of a table kind: per-type schedule and curve tables are
-    reported under their plain kind with the type dropped."""
-    for stem in ("principal_", "coupon_", "mean_lgd_", "k_"):
-        if kind.startswith(stem):
-            return stem[:-1]
-    if kind == "mbs_type_index":
-        return "type_index"
-    return kind
-
-
 def strict_check(b: Book) -> None:
     """Stop before writing when a loading or payment is negative or a loading
     group's total is not positive."""
