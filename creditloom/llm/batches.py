@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str,
@@ -48,3 +50,20 @@ def whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple
         held.append(batch.slice(cut))
     if held:
         yield joined(held)
+
+
+def with_predictions(df: DataFrame, column: str, predict: Callable[[pa.Array], list[pa.Array]],
+                     results: list[StructField], most: int = 4 << 20) -> tuple[DataFrame, list[str]]:
+    """All rows with what `predict` says about a text column. Columns of the
+    input are renamed, so none clashes with a result; their new names, in
+    order, are returned too."""
+    names = [f"c{k}" for k in range(len(df.columns))]
+    text = names[[c.lower() for c in df.columns].index(column)]
+    renamed = df.toDF(*names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, text, most):
+            yield pa.RecordBatch.from_arrays([*batch.columns, *predict(batch.column(text))],
+                                             names=[*names, *(r.name for r in results)])
+
+    return renamed.mapInArrow(run, StructType([*renamed.schema.fields, *results])), names

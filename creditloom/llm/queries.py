@@ -3,35 +3,71 @@ the folder that holds `<table>.parquet`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .id_store import read_digests, write_ids
+from .language_id import identify_languages
+from .mixing import mixing_plan, topic
 from .near_duplicates import near_duplicates
 from .packing import packed_checksums
+from .pseudo_likelihood import score_likelihood
+from .quality import score_quality
 from .top_scores import top_scores
 
 
-def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of 0.85 or more on three-word
     shingles."""
-    return near_duplicates(_table(spark, root, "documents"), size=3, percent=85)
+    return near_duplicates(table(spark, root, "documents"), size=3, percent=85)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all."""
-    return top_scores(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return top_scores(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 1024 ids."""
-    return packed_checksums(_table(spark, root, "documents"), length=1024)
+    return packed_checksums(table(spark, root, "documents"), length=1024)
 
 
 def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """All documents written to an id store and read back."""
-    return read_digests(write_ids(_table(spark, root, "documents")))
+    return read_digests(write_ids(table(spark, root, "documents")))
+
+
+def learnable() -> Column:
+    """Rows that models learn from; the others are held out to judge them."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0
+
+
+#: Token shares of the training mix. What a dimension leaves goes to the rest.
+MIX = {"source": {"src0": 0.15},
+       "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+       "topic": {"licences": 0.01, "listings": 0.02, "slogans": 0.01}}
+TOPICS = {"licences": "icensed under/All rights reserved", "listings": " | ", "slogans": "!!"}
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's part in a training mix of half the corpus's tokens."""
+    return mixing_plan(table(spark, root, "documents"), MIX, 0.5, {"topic": topic(TOPICS)})
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of all documents, learnt from the labelled ones."""
+    return score_quality(table(spark, root, "documents"), table(spark, root, "labels"), learnable())
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How well each document's words fit their neighbours."""
+    return score_likelihood(table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of all documents."""
+    return identify_languages(table(spark, root, "documents"), learnable())
