@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import bounded, whole_runs
-from .components import components
+from .components import components, with_roots
 from .shingles import mix, shingle_sets
 from .workspace import stored
 
@@ -185,13 +185,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     members = stored(_regions(reps), "members")
     near = components(members.join(reps.select("rep", "signature"), "rep").repartition("region")
-                      .sortWithinPartitions("region").mapInArrow(_candidates(least), "a long, b long"))
+                      .sortWithinPartitions("region", "rep").mapInArrow(_candidates(least), "a long, b long"))
     near = near.join(near.groupBy("root").agg(F.count("*").alias("n")), "root")
+    parted = not near.where(F.col("n") > CROWDED).isEmpty()
     units = near.where(F.col("n") <= CROWDED).select(F.xxhash64("root").alias("unit"), F.col("node").alias("rep")).union(
         near.where(F.col("n") > CROWDED).join(members, F.col("node") == F.col("rep")).select("region", "rep"))
-    links = components(units.join(reps, "rep").join(docs, F.col("rep") == F.col("doc_id"))
+    links = stored(units.join(reps, "rep").join(docs, F.col("rep") == F.col("doc_id"))
                        .select("unit", "rep", "set_a", "signature", "text").repartition("unit")
-                       .sortWithinPartitions("unit").mapInArrow(_confirmed(size, percent, least), "a long, b long"))
+                       .sortWithinPartitions("unit", "rep").mapInArrow(_confirmed(size, percent, least), "a long, b long"), "links")
+    # The links within a unit lead to its smallest document of each group.
+    links = components(links) if parted else with_roots(links)
 
     labels = reps.join(links, F.col("rep") == F.col("node"), "left").select(
         *same, F.coalesce("root", "rep").alias("component"))
