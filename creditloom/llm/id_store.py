@@ -1,9 +1,10 @@
 """Keyed access to token ids in raw binary files.
 
 A store has shards of documents in ascending doc_id order. A shard's payload
-file is nothing but its ids, little-endian unsigned 32-bit. Its index file maps
-each doc_id by a minimal perfect hash to a slot, which holds a fingerprint of
-the key and the place of its ids, so one document is found in constant time.
+file is nothing but its ids, little-endian unsigned numbers of 16 bits, or of 32
+for vocabularies of over 65,536 ids. Its index file maps each doc_id by a
+minimal perfect hash to a slot, which holds a fingerprint of the key and the
+place of its ids, so one document is found in constant time.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from .workspace import fresh_folder, stored
 
 _END = bytes(4)  # id 0 closes every document
 _ROOM = 2  # bits for each key that is left, at every level
-_READ = 16 << 20  # bytes of payload read at once
+_READ = 4 << 20  # ids read at once
 
 
 def _place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -73,7 +74,7 @@ def _fingerprint(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.view(np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _index(ids: np.ndarray, known: np.ndarray, ends: np.ndarray) -> bytes:
+def _index(ids: np.ndarray, known: np.ndarray, ends: np.ndarray, width: int) -> bytes:
     """The index file of rows in order. Rows that share a doc_id stand together
     and share a slot; rows without one have no slot."""
     keys, first, count = np.unique(ids[known], return_index=True, return_counts=True)
@@ -82,7 +83,7 @@ def _index(ids: np.ndarray, known: np.ndarray, ends: np.ndarray) -> bytes:
     mark, at, n = np.zeros(len(keys), np.uint32), np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
     mark[slot], at[slot], n[slot] = _fingerprint(keys), rows[first] if len(keys) else first, count
     out = io.BytesIO()
-    np.savez(out, sizes=function.sizes, bits=function.bits, mark=mark, row=at, rows=n, doc_id=ids, known=known, ends=ends)
+    np.savez(out, sizes=function.sizes, bits=function.bits, mark=mark, row=at, rows=n, doc_id=ids, known=known, ends=ends, width=width)
     return out.getvalue()
 
 
@@ -93,6 +94,7 @@ class Shard:
         self._files, self._payload = FileSystem.from_uri(payload)
         with self._files.open_input_file(FileSystem.from_uri(index)[1]) as f:
             self.index = dict(np.load(io.BytesIO(f.read())))
+        self._width = int(self.index["width"])
         self._hash = PerfectHash(self.index["sizes"], self.index["bits"])
 
     def rows(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,18 +113,17 @@ class Shard:
         (first,), (n,) = self.rows(np.array([doc_id], np.int64))
         ends = np.concatenate(([0], self.index["ends"]))[first: first + n + 1].tolist()
         with self._files.open_input_file(self._payload) as f:
-            return [np.frombuffer(f.read_at(4 * (b - a), 4 * a), "<u4") for a, b in zip(ends, ends[1:])]
+            return [np.frombuffer(f.read_at(self._width * (b - a), self._width * a), f"<u{self._width}") for a, b in zip(ends, ends[1:])]
 
-    def texts(self) -> Iterator[tuple[int, bytes]]:
-        """Every row's number and ids, read in order."""
-        ends = 4 * np.concatenate(([0], self.index["ends"]))
+    def documents(self) -> Iterator[np.ndarray]:
+        """The ids of every row in order, as 32-bit numbers."""
+        ends, width = np.concatenate(([0], self.index["ends"])), self._width
         with self._files.open_input_file(self._payload) as f:
             at = 0
             while at < len(ends) - 1:
                 stop = max(at + 1, int(np.searchsorted(ends, ends[at] + _READ, "right")) - 1)
-                data = memoryview(f.read_at(int(ends[stop] - ends[at]), int(ends[at])))
-                for k in range(at, stop):
-                    yield k, data[ends[k] - ends[at]: ends[k + 1] - ends[at]]
+                data = f.read_at(int(width * (ends[stop] - ends[at])), int(width * ends[at]))
+                yield from np.split(np.frombuffer(data, f"<u{width}").astype("<u4"), (ends[at + 1: stop] - ends[at]))
                 at = stop
 
 
@@ -132,18 +133,18 @@ def _written(json: str, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Ite
         # Another attempt of this task writes other files; the manifest names one.
         name = f"{folder}/{part:06d}-{uuid4().hex}"
         files, path = FileSystem.from_uri(name)
-        ids, known, n = [], [], []
+        ids, known, n, width = [], [], [], 2 if encoder.size <= 1 << 16 else 4
         with files.open_output_stream(f"{path}.ids") as f:
             for batch in bounded(batches, "text"):
                 found = encoder.encode(batch.column("text").to_pylist())
-                f.write(b"".join([x + _END for x in found]))
+                f.write(np.frombuffer(b"".join([x + _END for x in found]), "<u4").astype(f"<u{width}").tobytes())
                 n.append(np.array([len(x) // 4 + 1 for x in found], np.int64))
                 ids.append(batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
                 known.append(batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False))
         if n:
             ends = np.cumsum(np.concatenate(n))
             with files.open_output_stream(f"{path}.index") as f:
-                f.write(_index(np.concatenate(ids), np.concatenate(known), ends))
+                f.write(_index(np.concatenate(ids), np.concatenate(known), ends, width))
             yield pa.RecordBatch.from_pydict(
                 {"part": [part], "payload": [f"{name}.ids"], "index": [f"{name}.index"], "tokens": [int(ends[-1])]})
 
@@ -181,7 +182,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.arange(len(ids))
         if (known & ((rows < first) | (rows >= first + n))).any():
             raise ValueError(f"{row['index']} does not find its own documents")
-        crc = np.array([zlib.crc32(data) for _, data in shard.texts()], np.int64)
+        crc = np.array([zlib.crc32(x) for x in shard.documents()], np.int64)
         before = np.concatenate(([0], ends[:-1]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, mask=~known), pa.array(row["start"] + before), pa.array(ends - before), pa.array(crc)],

@@ -37,6 +37,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[k for word, k in vocabulary.items() if word.startswith("Ġ")]] = True
+        self.size = len(self._opens)
         self._words: dict[str, bytes | None] = {}
 
     @classmethod
