@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str,
-            most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+            most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `most` bytes in a text or binary
     column, or of one row."""
     for batch in batches:

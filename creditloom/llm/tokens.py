@@ -13,7 +13,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-_KEPT = 1_000_000  # words kept at most; then the store starts afresh
+_KEPT = 500_000  # words kept at most; then the store starts afresh
 _JOINED = 64  # new words encoded in one call
 
 
