@@ -44,7 +44,9 @@ def index_in_order(df: DataFrame, keys: Sequence[str], order: str,
     listed twice in ``attach`` fans out, and each copy is numbered on its own."""
     keys = list(keys)
     bucket = "_ix_bucket"
-    tagged = df.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_width)))
+    # A row without a position would silently match no bucket.
+    placed = F.coalesce(F.col(order), F.raise_error(F.lit(f"{order} is null")).cast("bigint"))
+    tagged = df.withColumn(bucket, F.floor(placed / F.lit(bucket_width)))
 
     partials = [F.count(F.lit(1)).alias("_ix_n")]
     partials += [_COMBINE[how](expr).alias(f"_ix_p{i}")

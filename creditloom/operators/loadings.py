@@ -47,7 +47,7 @@ def normalised_exposure(df: DataFrame, group: list[str], order: list[str], weigh
     whole = Window.partitionBy(*group)
     from_end = Window.partitionBy(*group).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     w = F.col(weight)
-    t = F.sum(w).over(whole)
+    t = F.coalesce(F.sum(w).over(whole), F.lit(0.0))  # without any weight, nothing to share out
     neg = F.max((w < 0).cast("int")).over(whole)
     tagged = df.withColumn("_T", t).withColumn("_neg", F.coalesce(neg, F.lit(0)))
     tagged = tagged.withColumn(

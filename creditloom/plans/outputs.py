@@ -91,10 +91,13 @@ def output_entities(issuers: DataFrame, pd_points: DataFrame, instruments: DataF
            .select(F.lit("issuer").alias("level"), F.col("counterpartyName").alias("entity"),
                    folder_key(F.col("asset_class"), F.col("has_pd_curve")).alias("folder"),
                    (F.col("asset_class") == inst_ops.MBS_CLASS).alias("is_mbs")))
+    # Also instruments of unlisted issuers have curves.
+    curves = (pd_points.select("counterpartyName", "asset_class").distinct()
+              .withColumn("has_pd_curve", F.lit(True)))
     typed = (instruments.select(instrument_key().alias("entity"), "counterpartyName", "asset_class",
                                 inst_ops.instrument_type().alias("Type"))
              .where(F.col("entity").isNotNull() & F.col("Type").isNotNull())
-             .join(cohorts, ["counterpartyName", "asset_class"], "left"))
+             .join(curves, ["counterpartyName", "asset_class"], "left"))
     ins = typed.select(F.lit("instrument").alias("level"), "entity",
                        folder_key(F.col("asset_class"), F.coalesce("has_pd_curve", F.lit(False)))
                        .alias("folder"),
