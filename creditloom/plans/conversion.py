@@ -8,7 +8,6 @@ everywhere before anything is indexed.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,15 @@ from ..operators.indexing import index_in_order
 from ..operators.schedules import ValidationError, capped_schedule
 from ..options import ConvertOptions
 from ..sources.book import Book, read_book
-from .common import union_all
-from .curves import lgd_rows, repaired_pd_points
-from .instruments import _typed_terms
+from ..sources.bundle import (read_report, scan_bundle, write_bundle, write_empty_coupons,
+                              write_report)
+from .curves import lgd_of, repaired_pd_points
+from .dropped import DROPPED, dropped
+from .instruments import _typed_terms, keeps_risk_factors
 from .issuers import issuer_rows
-from .loadings import loading_table_rows
+from .loadings import loading_table_rows, rejected_groups
 from .mbs import mbs_tables
-from ..sources.bundle import summary_kind
+from .outputs import scratch_folder
 
 DEFAULTS = ConvertOptions()
 # Bundle table kinds in write (dependency) order; loading kinds are
@@ -38,30 +39,20 @@ WRITE_ORDER = (("issuer",) + tuple(f"loading_{f}" for f in FAMILIES) + ("pd_curv
                + tuple(x for t in TERM_TYPES
                        for x in (f"terms_{t}", f"principal_{t}", f"coupon_{t}",
                                  f"mean_lgd_{t}", f"k_{t}")))
-UNSPLIT = ("mbs_issuer", "laggard", "pool", "mbs_type_index", "portfolio_header", "holding")
+MBS_TABLES = {"issuer": "mbs_issuer", "laggard": "laggard", "pool": "pool", "type_index": "mbs_type_index"}
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """Bundle tables by kind. Split tables carry ``asset_class`` and
-    ``has_pd_curve``; MBS and portfolio tables carry neither."""
+    """Frames of bundle tables. A frame's ``table`` column names the table of
+    each row; asset_class and has_pd_curve say where a table is split."""
 
     tables: dict[str, DataFrame]
+    shared: tuple[DataFrame, ...] = ()  # persisted while the bundle is in use
 
-    def summary(self) -> DataFrame:
-        """Rows and distinct names per (asset_class, has_pd_curve, table_kind),
-        with per-type schedule and curve tables counted under their plain kind."""
-        parts = []
-        for kind_of_table, df in self.tables.items():
-            kind = summary_kind(kind_of_table)
-            cls = F.col("asset_class") if "asset_class" in df.columns else F.lit(None).cast("string")
-            coh = (F.col("has_pd_curve") if "has_pd_curve" in df.columns
-                   else F.lit(None).cast("boolean"))
-            parts.append(df.select(cls.alias("asset_class"), coh.alias("has_pd_curve"),
-                                   F.lit(kind).alias("table_kind"), F.col("Name")))
-        return (union_all(parts).groupBy("asset_class", "has_pd_curve", "table_kind")
-                .agg(F.count(F.lit(1)).alias("row_count"),
-                     F.count_distinct("Name").alias("distinct_names")))
+    def release(self) -> None:
+        for df in self.shared:
+            df.unpersist()
 
 
 def enriched_issuers(b: Book, options: ConvertOptions) -> DataFrame:
@@ -91,57 +82,51 @@ def convert(b: Book, options: ConvertOptions = DEFAULTS) -> Bundle:
     """All bundle tables of a book (see ``convert_book``)."""
     b.require("issuers", "factor_loadings", "instruments", "lgd_points")
     as_of = options.as_of
-    tables: dict[str, DataFrame] = {}
-    issuers = enriched_issuers(b, options) if b.firm_factors is not None else b.issuers
-    tables["issuer"] = issuer_rows(issuers, b.pd_points, options)
-    cohorts = inst_ops.issuer_cohorts(b.issuers, b.pd_points).withColumnRenamed(
-        "counterpartyName", "Name")
-    loadings = (converted_loadings(b, options) if b.firm_factors is not None
-                else b.factor_loadings)
-    # Frames that feed several bundle tables are persisted so that each is
-    # computed once for all the tables (and writes) that read it.
-    lt = loading_table_rows(loadings, b.issuers).join(cohorts, ["Name", "asset_class"]).persist()
-    for fam in FAMILIES:
-        tables[f"loading_{fam}"] = lt.where(F.col("family") == fam)
+    enriched = b.firm_factors is not None
+    issuers = issuer_rows(enriched_issuers(b, options) if enriched else b.issuers, b.pd_points, options)
+    cohorts = inst_ops.issuer_cohorts(b.issuers, b.pd_points).withColumnRenamed("counterpartyName", "Name")
+    loadings = loading_table_rows(converted_loadings(b, options) if enriched else b.factor_loadings, b.issuers)
+    # Frames that feed several tables are computed once.
+    terms = _typed_terms(b, as_of).where(F.col("Type").isNotNull()).persist()
+    kept = terms.select("Name", "Type", "has_pd_curve", "asset_class").distinct().persist()
+    lgd = lgd_of(b, kept, as_of, options.interpolate_lgd).persist()
+
+    def of_type(stem: str, df: DataFrame) -> DataFrame:
+        return df.withColumn("table", F.concat(F.lit(f"{stem}_"), "Type"))
+
+    tables = {
+        "issuer": issuers.withColumn("table", F.lit("issuer")),
+        "loading": loadings.join(cohorts, ["Name", "asset_class"])
+                           .withColumn("table", F.concat(F.lit("loading_"), "family")).drop("family"),
+        "type_index": kept.withColumn("table", F.lit("type_index")),
+        "terms": of_type("terms", index_in_order(terms, ["Name", "Type"], "line_no")).drop("line_no"),
+        "mean_lgd": of_type("mean_lgd", lgd).drop("K"),
+        "k": of_type("k", lgd).drop("LGD"),
+    }
+    if not keeps_risk_factors(options.format_version):
+        tables["terms"] = tables["terms"].drop("RBCFactors")
     if b.pd_points is not None:
-        tables["pd_curve"] = (repaired_pd_points(b.pd_points).drop("line_no")
-                              .withColumn("has_pd_curve", F.lit(True)))
-    classed = _typed_terms(b, as_of).where(F.col("Type").isNotNull()).persist()
-    tables["type_index"] = classed.select("Name", "Type", "asset_class", "has_pd_curve").distinct()
-    indexed = index_in_order(classed, ["Name", "Type"], "line_no").persist()
-    kept = inst_ops.live_typed_keys(b.instruments, b.issuers, b.pd_points, as_of,
-                                    inst_ops.AMORTISING_TYPES, with_class=True)
-    lgd = lgd_rows(b, as_of)
-    lgd = lgd.join(kept.select("Name", "asset_class").unionByName(
-        inst_ops.live_typed_keys(b.instruments, b.issuers, b.pd_points, as_of,
-                                 ("Bond", "FRN"), with_class=True).select("Name", "asset_class"))
-        .distinct(), "Name").persist()
-    principal = coupon = None
+        tables["pd_curve"] = (repaired_pd_points(b.pd_points).drop("line_no", "adjusted", "invalid")
+                              .withColumns({"has_pd_curve": F.lit(True), "table": F.lit("pd_curve")}))
     if b.cashflows is not None:
-        principal = capped_schedule(b.cashflows, kept, "cashflowDate", "cashflowAmount",
-                                    "cashflows").rows.persist()
-    if b.coupon_payments is not None and principal is not None:
-        coupon = capped_schedule(b.coupon_payments,
-                                 kept.where(F.col("Type") == "AmortisingBond"),
-                                 "Date", "PaymentAmount", "coupon_payments").rows
-    for t in TERM_TYPES:
-        tables[f"terms_{t}"] = indexed.where(F.col("Type") == t)
-        if principal is not None and t in inst_ops.AMORTISING_TYPES:
-            tables[f"principal_{t}"] = principal.where(F.col("Type") == t)
-        if coupon is not None and t == "AmortisingBond":
-            tables[f"coupon_{t}"] = coupon
-        tables[f"mean_lgd_{t}"] = lgd.where(F.col("Type") == t).drop("K")
-        tables[f"k_{t}"] = lgd.where(F.col("Type") == t).drop("LGD")
+        tables["principal"] = of_type("principal", capped_schedule(
+            b.cashflows, kept.where(F.col("Type").isin(*inst_ops.AMORTISING_TYPES)),
+            "cashflowDate", "cashflowAmount", "cashflows").rows)
+    if b.coupon_payments is not None:
+        tables["coupon"] = of_type("coupon", capped_schedule(
+            b.coupon_payments, kept.where(F.col("Type") == "AmortisingBond"),
+            "Date", "PaymentAmount", "coupon_payments").rows)
     if b.laggard_shares is not None:
-        mbs = mbs_tables(b.issuers, b.laggard_shares, b.instruments).persist()
-        for kind, out in (("issuer", "mbs_issuer"), ("laggard", "laggard"), ("pool", "pool"),
-                          ("type_index", "mbs_type_index")):
-            tables[out] = (mbs.where(F.col("kind") == kind).drop("kind")
-                           .withColumn("asset_class", F.lit(inst_ops.MBS_CLASS)))
+        names = F.create_map(*[F.lit(x) for pair in MBS_TABLES.items() for x in pair])
+        tables["mbs"] = (mbs_tables(b.issuers, b.laggard_shares, b.instruments)
+                         .withColumns({"asset_class": F.lit(inst_ops.MBS_CLASS), "table": names[F.col("kind")]})
+                         .drop("kind"))
     if b.portfolios is not None and b.holdings is not None:
-        tables["portfolio_header"] = port_ops.portfolio_headers(b.portfolios)
-        tables["holding"] = port_ops.plain_holdings(b.holdings, b.instruments, as_of).drop("line_no")
-    return Bundle(tables)
+        tables["portfolio_header"] = port_ops.portfolio_headers(b.portfolios).withColumn(
+            "table", F.lit("portfolio_header"))
+        tables["holding"] = port_ops.plain_holdings(b.holdings, b.instruments, as_of).drop("line_no").withColumn(
+            "table", F.lit("holding"))
+    return Bundle(tables, (terms, kept, lgd))
 
 
 def strict_check(b: Book) -> None:
@@ -153,33 +138,39 @@ def strict_check(b: Book) -> None:
         raise ValidationError("weights or payments break the rules; see weight_violations")
 
 
-def convert_book(spark: SparkSession, root: str, options: ConvertOptions = DEFAULTS) -> DataFrame:
-    """Rows and distinct names of every bundle table the conversion writes."""
-    b = read_book(spark, root)
+def write_converted(b: Book, out: str, options: ConvertOptions = DEFAULTS) -> None:
+    """Convert a book and write the bundle under ``out``, a new folder, with
+    reports of what was left out: ``dropped_rows`` and their number by reason,
+    ``removed_instruments`` and ``loading_rejects``. A strict run stops before
+    anything is written."""
+    spark = b.issuers.sparkSession
     if options.strict:
         strict_check(b)
     bundle = convert(b, options)
-    summary = bundle.summary()
-    folders = ["asset_class", "has_pd_curve"]
-    principal = summary.where(F.col("table_kind") == "principal").select(*folders)
-    coupon = summary.where(F.col("table_kind") == "coupon").select(*folders)
-    header_only = (principal.join(coupon, [principal[c].eqNullSafe(coupon[c]) for c in folders],
-                                  "left_anti")
-                   .select(*folders, F.lit("coupon").alias("table_kind"),
-                           F.lit(0).cast("bigint").alias("row_count"),
-                           F.lit(0).cast("bigint").alias("distinct_names")))
-    return summary.unionByName(header_only)
-
-
-def write_converted(spark: SparkSession, root: str, out: str, options: ConvertOptions = DEFAULTS,
-                    fmt: str = "csv") -> Bundle:
-    """Convert the book under ``root`` and write the bundle under ``out``:
-    numbered split tables in dependency order, then MBS and portfolio tables.
-    A strict run stops before anything is written."""
-    from ..sources.bundle import write_bundle
-    b = read_book(spark, root)
-    if options.strict:
-        strict_check(b)
-    bundle = convert(b, options)
-    write_bundle(bundle.tables, out, WRITE_ORDER, fmt)
-    return bundle
+    write_bundle(bundle.tables, out, WRITE_ORDER)
+    coupon = "coupon_AmortisingBond"
+    write_empty_coupons(spark, out, f"{WRITE_ORDER.index(coupon) + 1:02d}_{coupon}",
+                        "Name string, ParameterSetIndex int, Date date, PaymentAmount double")
+    bundle.release()
+    write_report(inst_ops.removed_keys(b.instruments, options.as_of), out, "removed_instruments")
+    write_report(rejected_groups(b.factor_loadings, b.issuers), out, "loading_rejects")
+    if b.cashflows is not None and b.coupon_payments is not None:
+        write_report(dropped(b, options.as_of), out, "dropped_rows")
+        listed = read_report(spark, out, "dropped_rows", DROPPED)
+        write_report(listed.groupBy("table", "reason").agg(F.count(F.lit(1)).alias("rows")), out, "dropped_counts")
+
+
+def converted(b: Book, out: str, options: ConvertOptions = DEFAULTS) -> DataFrame:
+    """Write the bundle and count its tables, from the files and as a report."""
+    write_converted(b, out, options)
+    spark = b.issuers.sparkSession
+    write_report(scan_bundle(spark, out).coalesce(1), out, "summary")
+    return read_report(spark, out, "summary", "asset_class string, has_pd_curve boolean, table_kind string, "
+                                              "row_count bigint, distinct_names bigint")
+
+
+def convert_book(spark: SparkSession, root: str, options: ConvertOptions = DEFAULTS,
+                 out: str | None = None) -> DataFrame:
+    """Rows and distinct names of every bundle table that the conversion writes
+    under ``out``, by default a new folder beside the checkpoints."""
+    return converted(read_book(spark, root), out or scratch_folder(spark, "bundle"), options)

@@ -40,34 +40,35 @@ def pd_repair_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.pd_repair_report(repaired_pd_points(book(spark, root, "pd_points").pd_points))
 
 
-def lgd_rows(b, as_of: dt.date = AS_OF, types: tuple[str, ...] | None = None) -> DataFrame:
-    """LGD points of live instruments with a known type and issuer: Name, Type,
-    has_pd_curve, ParameterSetIndex (file order), Years, LGD, K, line_no."""
-    kept = inst_ops.live_typed_keys(b.instruments, b.issuers, b.pd_points, as_of, types)
+def lgd_rows(b, kept: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """LGD points of the instruments in ``kept`` (Name, Type and columns to
+    carry), indexed in file order, with Years, LGD, K and line_no."""
     months, years = tenor_columns("lgdDate", as_of)
     pts = b.lgd_points.select(instrument_key().alias("Name"), "line_no", years.alias("Years"),
                               F.col("lgd").alias("LGD"), F.col("lgdVariance").alias("K"))
     out = index_in_order(pts, ["Name"], "line_no", attach=kept)
-    return out.select("Name", "Type", "has_pd_curve", "ParameterSetIndex", "Years", "LGD", "K",
-                      "line_no")
+    return out.select(*kept.columns, "ParameterSetIndex", "Years", "LGD", "K", "line_no")
 
 
-def lgd_curves(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-               interpolate: bool = False) -> DataFrame:
-    """Mean-LGD and K term structures of every live instrument with known type.
-
-    With ``interpolate`` the amortising types' curves are put on a monthly
-    grid from their first to their last point."""
-    b = book(spark, root, "instruments", "issuers", "pd_points", "lgd_points")
-    rows = lgd_rows(b, as_of)
+def lgd_of(b, kept: DataFrame, as_of: dt.date = AS_OF, interpolate: bool = False) -> DataFrame:
+    """Mean-LGD and K curves of the instruments in ``kept``. With
+    ``interpolate`` those of amortising types are put on a monthly grid from
+    their first to their last point."""
+    rows = lgd_rows(b, kept, as_of)
     if not interpolate:
         return rows.drop("line_no")
     amort = F.col("Type").isin(*inst_ops.AMORTISING_TYPES)
-    keep = rows.where(~amort).drop("line_no")
     pts = rows.where(amort & F.col("Years").isNotNull())
     grid = ops.interpolate_monthly(pts.select("Name", "Years", "line_no", "LGD", "K"))
-    meta = pts.select("Name", "Type", "has_pd_curve").distinct()
-    return keep.unionByName(grid.join(meta, "Name").select(*keep.columns))
+    plain = rows.where(~amort).drop("line_no")
+    return plain.unionByName(grid.join(pts.select(*kept.columns).distinct(), "Name").select(*plain.columns))
+
+
+def lgd_curves(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+               interpolate: bool = False) -> DataFrame:
+    """Mean-LGD and K term structures of every live instrument with known type."""
+    b = book(spark, root, "instruments", "issuers", "pd_points", "lgd_points")
+    return lgd_of(b, inst_ops.live_typed_keys(b.instruments, b.issuers, b.pd_points, as_of), as_of, interpolate)
 
 
 def interpolate_lgd_monthly(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -97,7 +98,8 @@ def parent_order(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Data
     """LGD curve rows with their write position: by the parent instrument's
     first file position, then by index."""
     b = book(spark, root, "instruments", "issuers", "pd_points", "lgd_points")
-    rows = lgd_rows(b, as_of).select("Name", "Type", "ParameterSetIndex")
+    kept = inst_ops.live_typed_keys(b.instruments, b.issuers, b.pd_points, as_of)
+    rows = lgd_rows(b, kept, as_of).select("Name", "Type", "ParameterSetIndex")
     rank = (b.instruments.select(instrument_key().alias("Name"), "line_no")
             .groupBy("Name").agg(F.min("line_no").alias("_parent_rank")))
     ranked = rows.join(rank, "Name", "left")

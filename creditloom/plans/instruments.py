@@ -136,13 +136,6 @@ def instrument_tables(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     return instrument_terms(book(spark, root, "instruments", "issuers", "pd_points"), as_of)
 
 
-def unknown_type_rejects(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Live instruments rows left out of the terms tables for an unknown type."""
-    b = book(spark, root, "instruments", "issuers", "pd_points")
-    return (_typed_terms(b, as_of).where(F.col("Type").isNull())
-            .select("Name", "line_no", F.lit("unknown instrument type").alias("reason")))
-
-
 # Format versions checked by ``conform_to_template``.
 FORMAT_VERSIONS = ("10.5", "10.6", "10.7", "11.0", "10", "", None)
 # The four instrument types whose tables carry a risk-factor column.
@@ -160,21 +153,10 @@ def version_keeps_rbc(version: F.Column) -> F.Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def conform(df: DataFrame, columns: list[tuple[str, str]], version: str | None,
-            instrument_table: bool) -> DataFrame:
-    """Select the template's ``(name, type)`` columns in order, null where the
-    input lacks one; instrument tables drop ``RBCFactors`` below 10.6."""
-    keeps = (version is not None and
-             re.fullmatch(r"[0-9]+\.[0-9]+", version) is not None and
-             tuple(int(x) for x in version.split(".")) >= RBC_VERSION)
-    have = {c.lower(): c for c in df.columns}
-    out = []
-    for name, typ in columns:
-        if instrument_table and name == "RBCFactors" and not keeps:
-            continue
-        src = have.get(name.lower())
-        out.append(F.col(src).cast(typ).alias(name) if src else F.lit(None).cast(typ).alias(name))
-    return df.select(*out)
+def keeps_risk_factors(version: str | None) -> bool:
+    """Whether instrument tables of a format version have ``RBCFactors``."""
+    return (version is not None and re.fullmatch(r"[0-9]+\.[0-9]+", version) is not None
+            and tuple(int(x) for x in version.split(".")) >= RBC_VERSION)
 
 
 def conform_to_template(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -27,15 +27,15 @@ def normalised_groups(loadings: DataFrame, issuers: DataFrame) -> DataFrame:
     known = issuers.select("counterpartyName", "asset_class").distinct()
     rows = distinct_first(loadings.join(known, ["counterpartyName", "asset_class"], "left_semi"))
     fam = rows.withColumn("family", ops.family_of()).where(F.col("family").isNotNull())
-    return ops.normalised_exposure(fam, ["counterpartyName", "family"], ["factors", "line_no"],
-                                   "weights")
+    return ops.normalised_exposure(fam, ["counterpartyName", "family"],
+                                   ["factors", "line_no", "weights"], "weights")
 
 
 def loading_table_rows(loadings: DataFrame, issuers: DataFrame) -> DataFrame:
     """Indexed, normalised loadings of valid groups (see ``loading_tables``)."""
     out = normalised_groups(loadings, issuers).where(~F.col("violation"))
     idx = F.row_number().over(Window.partitionBy("counterpartyName", "family")
-                              .orderBy("factors", "line_no"))
+                              .orderBy("factors", "line_no", "weights"))
     return out.select(F.col("counterpartyName").alias("Name"), "asset_class", "family",
                       idx.cast("int").alias("ParameterSetIndex"), F.col("factors").alias("Code"),
                       "Exposure")
@@ -47,10 +47,9 @@ def loading_tables(spark: SparkSession, root: str) -> DataFrame:
     return loading_table_rows(b.factor_loadings, b.issuers)
 
 
-def loading_rejects(spark: SparkSession, root: str) -> DataFrame:
+def rejected_groups(loadings: DataFrame, issuers: DataFrame) -> DataFrame:
     """Loading groups left out for a negative weight or a total not above zero."""
-    b = book(spark, root, "factor_loadings", "issuers")
-    return (normalised_groups(b.factor_loadings, b.issuers).where("violation")
+    return (normalised_groups(loadings, issuers).where("violation")
             .select(F.col("counterpartyName").alias("Name"), "asset_class", "family").distinct()
             .withColumn("reason", F.lit("negative weight or total not above zero")))
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import BOOK_SCHEMAS
+from .files import exists
+from .schemas import BOOK_SCHEMAS, DEAL_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,8 @@ class Book:
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one raw table with its declared schema. Parquet scans keep filter
     pushdown and column pruning, so later steps only read what they use."""
-    path = os.path.join(root, f"{name}.{fmt}")
-    reader = spark.read.schema(BOOK_SCHEMAS[name])
+    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    reader = spark.read.schema({**BOOK_SCHEMAS, **DEAL_SCHEMAS}[name])
     if fmt == "parquet":
         return reader.parquet(path)
     return reader.option("header", True).csv(path)
@@ -53,7 +53,6 @@ def read_book(spark: SparkSession, root: str, tables: tuple[str, ...] | None = N
     wanted = tables or tuple(BOOK_SCHEMAS)
     found = {}
     for name in wanted:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path) or "://" in root:
+        if exists(spark, f"{root.rstrip('/')}/{name}.parquet"):
             found[name] = read_table(spark, root, name)
     return Book(**found)

@@ -8,7 +8,7 @@ the file and decides every file-order index.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
 S, D, L, I = StringType(), DoubleType(), LongType(), IntegerType()
@@ -66,3 +66,20 @@ BOOK_SCHEMAS: dict[str, StructType] = {
 }
 
 BOOK_TABLES = tuple(BOOK_SCHEMAS)
+
+# The second input layout: loans behind structured deals, keyed by ids.
+DEAL_SCHEMAS: dict[str, StructType] = {
+    "deal_counterparties": _schema(
+        ("counterpartyId", L), ("counterpartyName", S), ("dataType", S), ("instrumentId", S),
+        ("counterpartyCountryCode", S), ("rsquared", D), ("PDTS", BooleanType()), ("line_no", L)),
+    "deal_factors": _schema(
+        ("counterpartyId", L), ("factorName", S), ("factorCoefficient", D), ("line_no", L)),
+    "deal_loans": _schema(
+        ("instrumentId", S), ("loanType", S), ("instrumentCurrency", S), ("interestTypeName", S),
+        ("fixedRate", D), ("fixedRateInterestFreq", S), ("referenceYieldCurve", S),
+        ("drawnSpread", D), ("drawnSpreadFreq", S), ("RBCFactors", S), ("maturityDate", DateType()),
+        ("lgd", D), ("lgdVarianceParam", D), ("lgdScheduleName", S), ("line_no", L)),
+    "deal_points": _schema(
+        ("pointKey", S), ("pointType", S), ("term", D), ("pointValue", D), ("pointDate", DateType()),
+        ("lgdVarianceParam", D), ("dataType", S), ("line_no", L)),
+}
