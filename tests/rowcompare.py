@@ -9,7 +9,8 @@ import os
 
 BOOK_TABLES = ("issuers", "factor_loadings", "pd_points", "instruments", "lgd_points",
                "cashflows", "coupon_payments", "laggard_shares", "firm_factors",
-               "factor_codes", "portfolios", "holdings")
+               "factor_codes", "portfolios", "holdings", "deal_counterparties", "deal_factors",
+               "deal_loans", "deal_points")
 
 
 def book_dirs(root: str) -> list[str]:
