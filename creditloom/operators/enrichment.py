@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import normalise_pid, numbered_code
@@ -23,8 +23,6 @@ from ..options import ConvertOptions
 from ..sources.schemas import N_COUNTRY_FACTORS, N_INDUSTRY_FACTORS
 
 GC = "GC"
-# Most industry codes a code mapping may list.
-MAX_CODES = 10_000
 
 
 def weight_columns(model: DataFrame, stem: str) -> list[str]:
@@ -72,30 +70,27 @@ class FactorModel:
 
     def country_regions(self) -> DataFrame:
         """factorcode -> Region of the fixed code mapping (bounded size)."""
-        return F.broadcast(self.codes.select(F.col("factorcode").alias("model_country"),
-                                             F.col("Region").alias("_region")))
+        return self.codes.select(F.col("factorcode").alias("model_country"), F.col("Region").alias("_region"))
 
     def two_letter_codes(self) -> DataFrame:
-        return F.broadcast(self.codes.where(F.col("TwoLetterCode").isNotNull())
-                           .groupBy(F.col("TwoLetterCode").alias("country"))
-                           .agg(F.min("factorcode").alias("_fallback_country")))
+        return (self.codes.where(F.col("TwoLetterCode").isNotNull())
+                .groupBy(F.col("TwoLetterCode").alias("country"))
+                .agg(F.min("factorcode").alias("_fallback_country")))
 
     def industry_codes(self) -> DataFrame:
         return self.codes.where(F.col("factorcode").startswith("N")).select(
             F.col("factorcode").alias("Code")).distinct()
 
-    def industry_code_list(self, limit: int = MAX_CODES) -> list[str]:
-        """The distinct industry codes of the fixed code mapping, read once.
-        The mapping does not grow with the book; a mapping larger than
-        ``limit`` codes is refused rather than pulled to the driver."""
-        rows = self.industry_codes().orderBy("Code").limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"more than {limit} industry codes in the code mapping")
-        return [r["Code"] for r in rows]
+    def industry_code_list(self) -> Column:
+        """The industry codes of the code mapping, in order, as one array."""
+        return self.industry_codes().agg(F.sort_array(F.collect_list("Code"))).scalar()
 
 
-def gc_issuers(issuers: DataFrame) -> DataFrame:
-    return issuers.where(F.col("asset_class") == GC).withColumn("pid_n", normalise_pid("pid"))
+def gc_issuers(issuers: DataFrame, peers: str = "securityType") -> DataFrame:
+    """Corporate issuers with their normalised pid. ``peers`` names the column
+    that groups them for means."""
+    return issuers.where(F.col("asset_class") == GC).withColumns(
+        {"pid_n": normalise_pid("pid"), "securityType": F.col(peers)})
 
 
 def _public_join(issuers_gc: DataFrame, model: FactorModel) -> DataFrame:
@@ -200,9 +195,8 @@ def loading_sources(issuers_gc: DataFrame, loadings: DataFrame, model: FactorMod
     served = peer_rows.select("Name").distinct()
     rest = targets.join(served, "Name", "left_anti")
     codes = model.industry_code_list()
-    equal_rows = rest.select(
-        "Name", F.explode(F.array(*[F.lit(c) for c in codes])).alias("Code"),
-        F.lit(1.0 / len(codes) if codes else None).cast("double").alias("Weight"))
+    equal_rows = (rest.withColumn("_codes", codes)
+                  .select("Name", F.explode("_codes").alias("Code"), (1 / F.size("_codes")).alias("Weight")))
     return LoadingSources(replaced, model_rows, peer_means, peer_rsq, peer_rows, equal_rows)
 
 

@@ -7,8 +7,9 @@ single core. Instead the order column is cut into fixed-width ranges
 (buckets): rows are counted per (key, bucket) with a map-side partial
 aggregate, a running sum over that small count table gives each bucket's
 offset, and the final row number is computed per (key, bucket), whose size is
-bounded by the bucket width. The big table is shuffled once, on
-(key, bucket), and the join and the window share that partitioning.
+bounded by the bucket width. With ``attach`` the big table is shuffled once,
+on (key, bucket), for both the join and the window; a join that also matches
+null keys needs a shuffle of its own.
 """
 
 from __future__ import annotations
@@ -70,7 +71,10 @@ def index_in_order(df: DataFrame, keys: Sequence[str], order: str,
                                 *extra)
         stats = stats.join(renamed, [f"_ix_k{i}" for i in range(len(keys))], "inner")
 
-    cond = [tagged[k].eqNullSafe(stats[f"_ix_k{i}"]) for i, k in enumerate(keys)]
+    # Null keys went with the join to `attach`. A plain equality then lets the
+    # window use the partitions of the join below.
+    same = Column.__eq__ if attach is not None else Column.eqNullSafe
+    cond = [same(tagged[k], stats[f"_ix_k{i}"]) for i, k in enumerate(keys)]
     cond.append(tagged[bucket] == stats["_ix_b"])
     joined = tagged.join(stats, cond, "inner")
     local = F.row_number().over(Window.partitionBy(*keys, bucket, *extra).orderBy(order))

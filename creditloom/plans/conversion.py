@@ -59,7 +59,7 @@ def enriched_issuers(b: Book, options: ConvertOptions) -> DataFrame:
     """Issuers rows with corporate attributes replaced by the enrichment
     waterfall's results; other classes unchanged."""
     model = enrich.FactorModel.of(b.firm_factors, b.factor_codes)
-    gc = enrich.resolve_attributes(enrich.gc_issuers(b.issuers), model, options)
+    gc = enrich.resolve_attributes(enrich.gc_issuers(b.issuers, options.peer_column), model, options)
     rsq = F.coalesce("RSQ_model", F.lit(options.default_rsq)) if options.fill_rsq_with_constant \
         else F.col("RSQ_model")
     gc = gc.withColumn("RSQ", rsq).select(*b.issuers.columns)
@@ -70,7 +70,7 @@ def enriched_issuers(b: Book, options: ConvertOptions) -> DataFrame:
 def converted_loadings(b: Book, options: ConvertOptions) -> DataFrame:
     """Loading rows with the corporate ones replaced by the waterfall's result."""
     model = enrich.FactorModel.of(b.firm_factors, b.factor_codes)
-    corp = enrich.corporate_loadings(enrich.gc_issuers(b.issuers), b.factor_loadings, model, options)
+    corp = enrich.corporate_loadings(enrich.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, model, options)
     corp = corp.select(F.col("Name").alias("counterpartyName"), F.lit(enrich.GC).alias("asset_class"),
                        F.col("Code").alias("factors"), F.col("Weight").alias("weights"),
                        F.lit(0).cast("bigint").alias("line_no"))

@@ -41,7 +41,7 @@ def match_public_issuers(spark: SparkSession, root: str) -> DataFrame:
 
 def _attributes(spark: SparkSession, root: str, options: ConvertOptions) -> DataFrame:
     b = book(spark, root, "issuers", "firm_factors", "factor_codes")
-    return ops.resolve_attributes(ops.gc_issuers(b.issuers), _model(b), options)
+    return ops.resolve_attributes(ops.gc_issuers(b.issuers, options.peer_column), _model(b), options)
 
 
 def resolve_country(spark: SparkSession, root: str, options: ConvertOptions = DEFAULTS) -> DataFrame:
@@ -100,7 +100,7 @@ def load_factor_model(spark: SparkSession, root: str) -> DataFrame:
 
 def _sources(spark: SparkSession, root: str, options: ConvertOptions) -> ops.LoadingSources:
     b = book(spark, root, "issuers", "firm_factors", "factor_codes", "factor_loadings")
-    return ops.loading_sources(ops.gc_issuers(b.issuers), b.factor_loadings, _model(b), options)
+    return ops.loading_sources(ops.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, _model(b), options)
 
 
 def apply_public_loadings(spark: SparkSession, root: str,
@@ -131,7 +131,7 @@ def corporate_loadings(spark: SparkSession, root: str,
                        options: ConvertOptions = DEFAULTS) -> DataFrame:
     """Corporate loadings after the whole waterfall, with their source."""
     b = book(spark, root, "issuers", "firm_factors", "factor_codes", "factor_loadings")
-    return ops.corporate_loadings(ops.gc_issuers(b.issuers), b.factor_loadings, _model(b), options)
+    return ops.corporate_loadings(ops.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, _model(b), options)
 
 
 def enrich_corporates(spark: SparkSession, root: str, options: ConvertOptions = DEFAULTS) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .files import exists
 from .schemas import BOOK_SCHEMAS, DEAL_SCHEMAS
@@ -41,7 +43,12 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """Scan one raw table with its declared schema. Parquet scans keep filter
     pushdown and column pruning, so later steps only read what they use."""
     path = f"{root.rstrip('/')}/{name}.{fmt}"
-    reader = spark.read.schema({**BOOK_SCHEMAS, **DEAL_SCHEMAS}[name])
+    schema = {**BOOK_SCHEMAS, **DEAL_SCHEMAS}[name]
+    if name == "firm_factors" and fmt == "parquet":  # a model may have more factors
+        known = {c.lower() for c in schema.names}
+        more = [c for c in spark.read.parquet(path).columns if re.fullmatch("(?i)[ci]wgt[0-9]+", c) and c.lower() not in known]
+        schema = StructType([*schema.fields, *(StructField(c, DoubleType()) for c in more)])
+    reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     return reader.option("header", True).csv(path)
