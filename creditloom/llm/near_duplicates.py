@@ -5,6 +5,10 @@ of the signatures, each starting at another component. Documents that share a
 prefix of an order form a region; a crowded region is parted by longer
 prefixes until it is small. Within a region, similar signatures make
 candidates, and links are confirmed on the full shingle sets.
+
+Longer prefixes part some similar documents, so the members of crowded regions
+are also compared by their rarest shingles: of two similar sets, the rarest
+shingle that they share is among the first few of both.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ WIDTH = TREES * STEP  # components of a signature, 16 bits each
 SHORTEST = 4  # components that a region shares at least
 CROWDED = 2048  # documents in a region at most
 SLACK = 4.2  # standard deviations below the threshold at which an estimate still counts
+COUNTERS = 18  # bits of a shingle's hash that choose its counter
 
 _draw = mix(np.arange(1, 2 * WIDTH + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
 _FACTOR, _FLIP = (_draw[:WIDTH] | np.uint64(1)).astype(np.uint32), _draw[WIDTH:].astype(np.uint32)
@@ -128,8 +133,109 @@ def _confirmed(size: int, percent: int, least: float) -> Callable[[Iterator[pa.R
     return run
 
 
-def _regions(reps: DataFrame) -> DataFrame:
-    """(region, rep): the members of every region of two documents or more."""
+def _counts(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTERS, np.int64)
+        for batch in bounded(batches, "text"):
+            sets, _ = shingle_sets(batch.column("text"), size)
+            total += np.bincount((sets >> np.uint64(64 - COUNTERS)).astype(np.int64), minlength=len(total))
+        k = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(total[k])], names=["k", "n"])
+
+    return run
+
+
+def _needed(n: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that sets of n and `other` shingles share at least if they are similar."""
+    return -(-percent * (n + other) // (100 + percent))
+
+
+def _rarest(size: int, percent: int, counts: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The shingles of each set, rarest first, that can be the first one shared
+    with a similar set. Any order that is the same for all sets will do, so
+    shingles may share a counter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            sets, at = shingle_sets(batch.column("text"), size)
+            n = np.diff(at)
+            row = np.repeat(np.arange(len(n)), n)
+            order = np.lexsort((sets, counts.value[(sets >> np.uint64(64 - COUNTERS)).astype(np.int64)], row))
+            place = np.arange(len(sets)) - at[row]
+            # A similar set has at least `percent` % as many shingles, all of them shared.
+            early = place <= (n - -(-percent * n // 100))[row]
+            right = (_totals(sets, at)[0] == batch.column("set_a").to_numpy())[row]
+            take = np.flatnonzero(early & right)
+            row, place = row[take], place[take]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sets[order[take]].view(np.int64)), batch.column("rep").take(pa.array(row)),
+                 batch.column("root").take(pa.array(row)), pa.array(n[row]), pa.array(place),
+                 pa.array(place <= (n - _needed(n, n, percent))[row])],
+                names=["shingle", "rep", "root", "n", "place", "leads"])
+
+    return run
+
+
+def _across(percent: int, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The members of each block that may be similar to one of another group.
+    Blocks that keep the same members get the same unit."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, at in whole_runs(batches, "block"):
+            ids, root, n, place, left = (table.column(c).to_numpy() for c in ("rep", "root", "n", "place", "is_left"))
+            marks, units, reps = _marks(table), [], []
+            for s, e in zip(at[:-1].tolist(), at[1:].tolist()):
+                right = s + np.flatnonzero(~left[s:e])
+                kept = np.zeros(e - s, bool)
+                for k in (s + np.flatnonzero(left[s:e])).tolist():
+                    shared = _needed(n[right], n[k], percent)
+                    near = right[(root[right] != root[k]) & (place[right] <= n[right] - shared) & (place[k] <= n[k] - shared)]
+                    near = near[(marks[near] == marks[k]).sum(1) >= least * WIDTH]
+                    if len(near):
+                        kept[near - s] = kept[k - s] = True
+                if kept.any():
+                    own = np.unique(ids[s:e][kept])
+                    reps.append(own)
+                    units.append(np.full(len(own), mix(own.view(np.uint64)).sum(dtype=np.uint64)).view(np.int64))
+            if reps:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(units)), pa.array(np.concatenate(reps))], names=["unit", "rep"])
+
+    return run
+
+
+def _missed(crowded: DataFrame, size: int, percent: int, least: float) -> DataFrame:
+    """(unit, rep): sets that may be similar though their groups are not linked
+    yet. `crowded` has rep, root, set_a, signature and text."""
+    counts = np.zeros(1 << COUNTERS, np.int64)
+    found = crowded.select("text").mapInArrow(_counts(size), "k long, n long").groupBy("k").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["k"].to_numpy()] = found["n"].to_numpy()
+    shared = crowded.sparkSession.sparkContext.broadcast(counts)  # 2 MB
+    rare = stored(crowded.select("rep", "root", "set_a", "text").mapInArrow(
+        _rarest(size, percent, shared), "shingle long, rep long, root long, n long, place long, leads boolean"), "rarest")
+
+    # Only sets of different groups are compared: all outside a shingle's largest group with all.
+    half = max(CROWDED // 2, 1)
+    lists = (rare.groupBy("shingle", "root").agg(F.count("*").alias("c"), F.max("leads").alias("leads"))
+             .groupBy("shingle").agg(F.sum("c").alias("all"), F.max("c").alias("most"), F.max_by("root", "c").alias("largest"),
+                                     F.max("leads").alias("leads"))
+             .where("leads and most < all")
+             .select("shingle", "largest", F.ceil((F.col("all") - F.col("most")) / half).cast("int").alias("lefts"),
+                     F.ceil(F.col("all") / half).cast("int").alias("rights")))
+    rows = stored(rare.join(lists, "shingle"), "lists")
+
+    def dealt(df: DataFrame, own: str, others: str, is_left: bool) -> DataFrame:
+        df = df.withColumn("mine", F.pmod(F.hash("rep"), own)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+        pair = ("mine", "other") if is_left else ("other", "mine")
+        return df.select(F.xxhash64("shingle", *pair).alias("block"), "rep", "root", "n", "place", F.lit(is_left).alias("is_left"))
+
+    blocks = dealt(rows.where("root <> largest"), "lefts", "rights", True).union(dealt(rows, "rights", "lefts", False))
+    return (blocks.join(crowded.select("rep", "signature"), "rep").repartition("block").sortWithinPartitions("block")
+            .mapInArrow(_across(percent, least), "unit long, rep long").distinct())
+
+
+def _regions(reps: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(region, rep): the members of every region of two documents or more, and
+    those of the crowded regions, if any, before they are parted."""
 
     def keyed(df: DataFrame, depth: int) -> DataFrame:
         order = F.substring(F.concat("signature", "signature"), F.col("tree") * (2 * STEP) + 1, F.lit(2 * depth))
@@ -139,7 +245,7 @@ def _regions(reps: DataFrame) -> DataFrame:
         return stored(df.groupBy("region").agg(F.count("*").alias("n"), F.min("rep").alias("hub")).where("n > 1"), "regions")
 
     left = keyed(reps.select("rep", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")), SHORTEST)
-    depth, done = SHORTEST, []
+    depth, done, parted = SHORTEST, [], None
     while True:
         sizes = counted(left)
         done.append(left.join(sizes.where(F.col("n") <= CROWDED), "region").select("region", "rep"))
@@ -147,6 +253,8 @@ def _regions(reps: DataFrame) -> DataFrame:
         if crowded.isEmpty():
             break
         left = left.join(crowded, "region")
+        if parted is None:
+            parted = stored(left.select("rep").distinct(), "parted")
         if depth == WIDTH:
             # Equal signatures throughout: parted at will, with one member in all parts.
             parts = F.ceil(F.col("n") / CROWDED).cast("int")
@@ -160,7 +268,7 @@ def _regions(reps: DataFrame) -> DataFrame:
     out = done[0]
     for more in done[1:]:
         out = out.union(more)
-    return out
+    return out, parted
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -183,18 +291,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     reps = stored(marked.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                   .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")), "sets")
 
-    members = stored(_regions(reps), "members")
+    members, crowded = _regions(reps)
+    members = stored(members, "members")
     near = components(members.join(reps.select("rep", "signature"), "rep").repartition("region")
                       .sortWithinPartitions("region", "rep").mapInArrow(_candidates(least), "a long, b long"))
     near = near.join(near.groupBy("root").agg(F.count("*").alias("n")), "root")
     parted = not near.where(F.col("n") > CROWDED).isEmpty()
     units = near.where(F.col("n") <= CROWDED).select(F.xxhash64("root").alias("unit"), F.col("node").alias("rep")).union(
         near.where(F.col("n") > CROWDED).join(members, F.col("node") == F.col("rep")).select("region", "rep"))
-    links = stored(units.join(reps, "rep").join(docs, F.col("rep") == F.col("doc_id"))
-                       .select("unit", "rep", "set_a", "signature", "text").repartition("unit")
-                       .sortWithinPartitions("unit", "rep").mapInArrow(_confirmed(size, percent, least), "a long, b long"), "links")
+    texts = reps.join(docs, F.col("rep") == F.col("doc_id")).select("rep", "set_a", "signature", "text")
+
+    def confirmed(units: DataFrame) -> DataFrame:
+        return stored(units.join(texts, "rep").select("unit", "rep", "set_a", "signature", "text").repartition("unit")
+                      .sortWithinPartitions("unit", "rep").mapInArrow(_confirmed(size, percent, least), "a long, b long"), "links")
+
+    links = confirmed(units)
     # The links within a unit lead to its smallest document of each group.
     links = components(links) if parted else with_roots(links)
+    if crowded is not None:
+        links = stored(links, "groups")
+        rest = stored(texts.join(crowded, "rep").join(links, F.col("rep") == F.col("node"), "left")
+                      .select("rep", F.coalesce("root", "rep").alias("root"), "set_a", "signature", "text"), "crowded")
+        more = confirmed(_missed(rest, size, percent, least))
+        links = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     labels = reps.join(links, F.col("rep") == F.col("node"), "left").select(
         *same, F.coalesce("root", "rep").alias("component"))

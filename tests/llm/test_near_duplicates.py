@@ -65,3 +65,20 @@ def test_odd_rows(spark):
     assert got == [(3, 1, 3, True), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True), (None, 1, None, True)]
     assert sorted(map(tuple, nd.one_of_each_group(df).collect()), key=str) == [(3, "a b c d"), (5, None), (None, "a b c d")]
     assert nd.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_large_family_with_a_template(spark, monkeypatch):
+    """Made-up texts from one template: most differ too much from each other,
+    and pairs just at the threshold must be found among them."""
+    monkeypatch.setattr(nd, "CROWDED", 60)
+    draw = random.Random(5)
+    template = [f"t{k}" for k in range(88)]
+    rows = []
+    for pair in range(400):
+        both = [f"p{pair}_{k}" for k in range(4)]
+        rows += [" ".join(template + both + [f"o{pair}_{side}_{k}" for k in range(8)]) for side in "ab"]
+    draw.shuffle(rows)
+    rows = list(enumerate(rows))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {tuple(r) for r in nd.near_duplicates(df, 1, 85).collect()}
+    assert got == brute(rows, 1, 85)
