@@ -22,7 +22,6 @@ _SIDE = 2  # words on each side
 _DIGIT = 64
 _NONE = _DIGIT ** 2  # stands beyond the ends of a text
 _SIZE, _HIDDEN = 16, 32
-_STRIDE = 8  # one of so many positions of every document is trained on
 _BATCH, _RATE = 512, 0.05
 _BLOCK = 1 << 15  # positions scored at once
 _AROUND = np.array([k for k in range(-_SIDE, _SIDE + 1) if k])
@@ -78,14 +77,18 @@ def train(w: Weights, squares: Weights, ids: np.ndarray, at: np.ndarray) -> None
         p[each, one] -= 1
         q[each, two] -= 1
         inner = (p @ w["first"].T + q @ w["second"].T) * (1 - h * h)
-        bias, words = np.zeros_like(w["second_bias"]), np.zeros_like(w["words"])
-        np.add.at(bias, one, q)
-        np.add.at(words, around.ravel(), (inner @ w["inner"].T).reshape(-1, _SIZE))
-        for name, g in (("first", h.T @ p), ("first_bias", p.sum(0)), ("second", h.T @ q), ("second_bias", bias),
-                        ("inner", x.T @ inner), ("inner_bias", inner.sum(0)), ("words", words)):
+        # Words that are not in the batch have no gradient and stay as they are.
+        flat = around.ravel()
+        order = np.argsort(flat, kind="stable")
+        at_word = np.flatnonzero(np.diff(flat[order], prepend=-1))
+        words = np.add.reduceat((inner @ w["inner"].T).reshape(-1, _SIZE)[order], at_word)
+        bias = (one == np.arange(_DIGIT)[:, None]).astype(np.float32) @ q
+        for name, rows, g in (("first", ..., h.T @ p), ("first_bias", ..., p.sum(0)), ("second", ..., h.T @ q),
+                              ("second_bias", ..., bias), ("inner", ..., x.T @ inner), ("inner_bias", ..., inner.sum(0)),
+                              ("words", flat[order][at_word], words)):
             g = g / n
-            squares[name] += g * g
-            w[name] -= _RATE * g / (np.sqrt(squares[name]) + 1e-6)
+            squares[name][rows] += g * g
+            w[name][rows] -= _RATE * g / (np.sqrt(squares[name][rows]) + 1e-6)
 
 
 def _positions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,8 +107,7 @@ def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     draw = np.random.default_rng(1)
     for batch in bounded(batches, "text"):
         ids, at, _ = _positions(batch.column("text"))
-        at = draw.permutation(at[seen % _STRIDE:: _STRIDE])
-        train(w, squares, ids, at)
+        train(w, squares, ids, draw.permutation(at))
         seen += len(at)
     if seen:
         flat = np.concatenate([v.ravel() for v in w.values()])
@@ -114,7 +116,7 @@ def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_weights(docs: DataFrame) -> Weights:
-    """Train on all documents. What tasks send grows with the corpus; the
+    """Train on every word of all documents. What tasks send grows with the corpus; the
     average that is collected has one size."""
     mean = (docs.select("text").mapInArrow(_trained, "k long, w double, n double").groupBy("k")
             .agg((F.sum("w") / F.sum("n")).cast("float").alias("w")).toArrow())

@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,7 +87,6 @@ def test_likelihood_prefers_texts_in_order(spark, corpus):
     texts = {r.doc_id: r.text for r in corpus.where("doc_id < 400").union(mixed).collect()}
 
     def mean(text):
-        import pyarrow as pa
         ids, at, _ = pl._positions(pa.array([text]))
         return pl.log_probabilities(weights, ids, at).mean()
 
@@ -98,6 +98,16 @@ def test_likelihood_prefers_texts_in_order(spark, corpus):
     assert score_likelihood(corpus.limit(0)).count() == 0
 
 
+def test_likelihood_learns_from_every_word(monkeypatch):
+    from creditloom.llm import pseudo_likelihood as pl
+    seen = []
+    monkeypatch.setattr(pl, "train", lambda w, squares, ids, at: seen.extend(ids[at].tolist()))
+    texts = pa.array(["one two three", None, "four", " ".join(f"w{k}" for k in range(50))])
+    list(pl._trained(iter([pa.RecordBatch.from_arrays([texts], names=["text"])])))
+    ids, at, _ = pl._positions(texts)
+    assert len(at) == 54 and sorted(seen) == sorted(ids[at].tolist())
+
+
 def test_fingerprints(spark, corpus):
     draw = random.Random(4)
     texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n)) for n in (1, 3, 30, 300, 3000) for _ in range(4)]
