@@ -306,8 +306,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                       .sortWithinPartitions("unit", "rep").mapInArrow(_confirmed(size, percent, least), "a long, b long"), "links")
 
     links = confirmed(units)
-    # The links within a unit lead to its smallest document of each group.
-    links = components(links) if parted else with_roots(links)
+    # The links within a unit lead to its smallest document of each group. Rows
+    # that repeat a document repeat its links and tie it to itself.
+    links = components(links) if parted else with_roots(links.where("a <> b").distinct())
     if crowded is not None:
         links = stored(links, "groups")
         rest = stored(texts.join(crowded, "rep").join(links, F.col("rep") == F.col("node"), "left")

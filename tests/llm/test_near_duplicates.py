@@ -82,3 +82,11 @@ def test_large_family_with_a_template(spark, monkeypatch):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = {tuple(r) for r in nd.near_duplicates(df, 1, 85).collect()}
     assert got == brute(rows, 1, 85)
+
+
+def test_repeated_rows_with_a_near_copy(spark):
+    """Made-up texts: each row comes back once, whichever of them is repeated."""
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, text), (2, text + " x"), (2, text + " x"), (3, text + " y")]
+    got = sorted((r.doc_id, r.component_id) for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 1)]
