@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .contamination import shared_passages
 from .id_store import read_digests, write_ids
 from .language_id import identify_languages
 from .mixing import mixing_plan, topic
@@ -71,3 +72,13 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of all documents."""
     return identify_languages(table(spark, root, "documents"), learnable())
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and a
+    digest of these items."""
+    found = shared_passages(table(spark, root, "documents"), table(spark, root, "benchmark"), length=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
