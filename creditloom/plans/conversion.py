@@ -22,9 +22,10 @@ from ..options import ConvertOptions
 from ..sources.book import Book, read_book
 from ..sources.bundle import (read_report, scan_bundle, write_bundle, write_empty_coupons,
                               write_report)
+from ..sources.templates import TEMPLATES
 from .curves import lgd_of, repaired_pd_points
 from .dropped import DROPPED, dropped
-from .instruments import _typed_terms, keeps_risk_factors
+from .instruments import _typed_terms
 from .issuers import issuer_rows
 from .loadings import loading_table_rows, rejected_groups
 from .mbs import mbs_tables
@@ -103,8 +104,6 @@ def convert(b: Book, options: ConvertOptions = DEFAULTS) -> Bundle:
         "mean_lgd": of_type("mean_lgd", lgd).drop("K"),
         "k": of_type("k", lgd).drop("LGD"),
     }
-    if not keeps_risk_factors(options.format_version):
-        tables["terms"] = tables["terms"].drop("RBCFactors")
     if b.pd_points is not None:
         tables["pd_curve"] = (repaired_pd_points(b.pd_points).drop("line_no", "adjusted", "invalid")
                               .withColumns({"has_pd_curve": F.lit(True), "table": F.lit("pd_curve")}))
@@ -117,10 +116,10 @@ def convert(b: Book, options: ConvertOptions = DEFAULTS) -> Bundle:
             b.coupon_payments, kept.where(F.col("Type") == "AmortisingBond"),
             "Date", "PaymentAmount", "coupon_payments").rows)
     if b.laggard_shares is not None:
-        names = F.create_map(*[F.lit(x) for pair in MBS_TABLES.items() for x in pair])
-        tables["mbs"] = (mbs_tables(b.issuers, b.laggard_shares, b.instruments)
-                         .withColumns({"asset_class": F.lit(inst_ops.MBS_CLASS), "table": names[F.col("kind")]})
-                         .drop("kind"))
+        mbs = mbs_tables(b.issuers, b.laggard_shares, b.instruments)
+        for kind, table in MBS_TABLES.items():
+            tables[table] = mbs.where(F.col("kind") == kind).withColumns(
+                {"asset_class": F.lit(inst_ops.MBS_CLASS), "table": F.lit(table)}).drop("kind")
     if b.portfolios is not None and b.holdings is not None:
         tables["portfolio_header"] = port_ops.portfolio_headers(b.portfolios).withColumn(
             "table", F.lit("portfolio_header"))
@@ -138,6 +137,12 @@ def strict_check(b: Book) -> None:
         raise ValidationError("weights or payments break the rules; see weight_violations")
 
 
+def write_coupon_headers(spark: SparkSession, out: str) -> None:
+    """Write a coupon table without rows beside each principal one that lacks one."""
+    coupon = "coupon_AmortisingBond"
+    write_empty_coupons(spark, out, f"{WRITE_ORDER.index(coupon) + 1:02d}_{coupon}", TEMPLATES["coupon"])
+
+
 def write_converted(b: Book, out: str, options: ConvertOptions = DEFAULTS) -> None:
     """Convert a book and write the bundle under ``out``, a new folder, with
     reports of what was left out: ``dropped_rows`` and their number by reason,
@@ -147,10 +152,8 @@ def write_converted(b: Book, out: str, options: ConvertOptions = DEFAULTS) -> No
     if options.strict:
         strict_check(b)
     bundle = convert(b, options)
-    write_bundle(bundle.tables, out, WRITE_ORDER)
-    coupon = "coupon_AmortisingBond"
-    write_empty_coupons(spark, out, f"{WRITE_ORDER.index(coupon) + 1:02d}_{coupon}",
-                        "Name string, ParameterSetIndex int, Date date, PaymentAmount double")
+    write_bundle(bundle.tables, out, WRITE_ORDER, options.format_version)
+    write_coupon_headers(spark, out)
     bundle.release()
     write_report(inst_ops.removed_keys(b.instruments, options.as_of), out, "removed_instruments")
     write_report(rejected_groups(b.factor_loadings, b.issuers), out, "loading_rejects")

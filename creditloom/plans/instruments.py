@@ -4,7 +4,6 @@ removal cascades, parent resolution, fallback names and parameter triples."""
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from ..functions.text import number_text, safe_object_name, value_text
 from ..operators import instruments as ops
 from ..operators.indexing import distinct_first, first_in_order, first_k_in_order, index_in_order
 from ..operators.instruments import AS_OF
+from ..sources.templates import RISK_FACTORS_SINCE
 from .common import book
 
 
@@ -140,8 +140,6 @@ def instrument_tables(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
 FORMAT_VERSIONS = ("10.5", "10.6", "10.7", "11.0", "10", "", None)
 # The four instrument types whose tables carry a risk-factor column.
 TERM_TYPES = ("Bond", "FRN", "AmortisingBond", "AmortisingFRN")
-# The first format version that has the risk-factor column.
-RBC_VERSION = (10, 6)
 
 
 def version_keeps_rbc(version: F.Column) -> F.Column:
@@ -149,16 +147,10 @@ def version_keeps_rbc(version: F.Column) -> F.Column:
     m = F.regexp_extract(version, r"^([0-9]+)[.]([0-9]+)$", 1)
     n = F.regexp_extract(version, r"^([0-9]+)[.]([0-9]+)$", 2)
     major, minor = m.try_cast("int"), n.try_cast("int")
-    ok = (major > RBC_VERSION[0]) | ((major == RBC_VERSION[0]) & (minor >= RBC_VERSION[1]))
+    ok = (major > RISK_FACTORS_SINCE[0]) | ((major == RISK_FACTORS_SINCE[0]) & (minor >= RISK_FACTORS_SINCE[1]))
     return F.coalesce(ok, F.lit(False))
 
 
-def keeps_risk_factors(version: str | None) -> bool:
-    """Whether instrument tables of a format version have ``RBCFactors``."""
-    return (version is not None and re.fullmatch(r"[0-9]+\.[0-9]+", version) is not None
-            and tuple(int(x) for x in version.split(".")) >= RBC_VERSION)
-
-
 def conform_to_template(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """For each format version and instrument type: whether the risk-factor
     column survives, the rows of that type and how many carry a value."""
