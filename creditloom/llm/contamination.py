@@ -80,7 +80,34 @@ def benchmark_passages(items: DataFrame, length: int) -> tuple[DataFrame, DataFr
     return known.select("passage", "hash", "group"), groups, lengths
 
 
-def shared_passages(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
+def _beside_marks(rows: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:
+    """The passages of documents at fingerprints that benchmark items have too. Each
+    fingerprint takes the words around it along, and tasks look it up in a copy of
+    the hashes, so no text is moved."""
+    def around(words: Column) -> Column:
+        return F.transform(F.concat(*[marks(words, n) for n in lengths]), lambda m: F.struct(
+            m["hash"].alias("hash"), m["length"].alias("length"), m["first"].alias("first"),
+            F.array_join(F.slice(words, m["first"] + 1, m["last"] - m["first"] + m["length"]), " ").alias("text")))
+
+    def windows(words: Column) -> Column:
+        return passages(words, F.array(F.struct("hash", "length", F.lit(0).alias("first"), (F.size(words) - F.col("length")).alias("last"))))
+
+    kept = rows.select("row", F.inline(computed_once(words_of(F.col("text")), around))).join(F.broadcast(hashes), "hash")
+    found = kept.select("row", "first", F.inline(computed_once(F.split("text", " "), windows)))
+    return found.select("row", (F.col("first") + F.col("at")).alias("at"), "length", "passage")
+
+
+def _beside_many_marks(rows: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:
+    """The same for hashes of any number: bare fingerprints meet them in a shuffle,
+    and the texts of documents that have some are read again."""
+    kept = rows.select("row", F.inline(computed_once(words_of(F.col("text")), lambda w: F.concat(*[marks(w, n) for n in lengths]))))
+    hits = stored(kept.join(hashes, "hash").groupBy("row").agg(
+        F.collect_set(F.struct("hash", "length", "first", "last")).alias("places")), "hits")
+    return rows.join(hits, "row").select("row", F.inline(computed_once(
+        words_of(F.col("text")), lambda w: passages(w, F.col("places"))))).drop("hash")
+
+
+def shared_passages(docs: DataFrame, items: DataFrame, length: int = 10, most_copied: int = 1_000_000) -> DataFrame:
     """What each document shares with benchmark items: any `length` words in a row,
     or all words of a shorter item. Words are runs of letters and digits, A-Z
     counting as a-z.
@@ -89,16 +116,14 @@ def shared_passages(docs: DataFrame, items: DataFrame, length: int = 10) -> Data
     Returns for every row of docs doc_id, n_words, spans (start and length, in
     words, of the parts that lie in shared passages) and items (item_id of all items
     with a shared passage). Null and empty texts have no words and share nothing.
-    Repeated rows come back as often. Items without id count for the spans only."""
+    Repeated rows come back as often. Items without id count for the spans only.
+    Up to `most_copied` benchmark passages are copied to all executors; more are
+    shuffled."""
     known, groups, lengths = benchmark_passages(items, length)
     # doc_id may be null or repeated, so rows are told apart by their text too.
     rows = docs.select("doc_id", "text", F.concat_ws(":", F.xxhash64("text"), F.col("doc_id").cast("string")).alias("row"))
-    kept = rows.select("row", F.inline(computed_once(words_of(F.col("text")), lambda w: F.concat(*[marks(w, n) for n in lengths or [length]]))))
-    hashes = known.select("hash").distinct()
-    hits = stored(kept.join(hashes, "hash").groupBy("row").agg(
-        F.collect_set(F.struct("hash", "length", "first", "last")).alias("places")), "hits")
-    around = rows.join(hits, "row").select("row", F.inline(computed_once(
-        words_of(F.col("text")), lambda w: passages(w, F.col("places")))))
+    beside = _beside_marks if known.count() <= most_copied else _beside_many_marks
+    around = beside(rows, known.select("hash").distinct(), lengths or [length])
     found = stored(around.join(known.select("passage", "group"), "passage").select("row", "at", "length", "group").distinct(), "found")
     hit = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("at", F.col("at") + F.col("length") - 1)))))
     spans = found.groupBy("row").agg(hit.alias("hit"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from creditloom.llm.contamination import shared_passages
 
 
@@ -30,13 +32,14 @@ def brute(docs, items, length):
     return sorted(out, key=repr)
 
 
-def result(spark, docs, items, length=10):
+def result(spark, docs, items, **how):
     rows = shared_passages(spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, row string, hash int"),
-                           spark.createDataFrame([(*i, 2) for i in items], "item_id long, text string, doc_id int"), length).collect()
+                           spark.createDataFrame([(*i, 2) for i in items], "item_id long, text string, doc_id int"), **how).collect()
     return sorted([(r.doc_id, r.n_words, [tuple(s) for s in r.spans], r["items"]) for r in rows], key=repr)
 
 
-def test_passages_match_brute_force(spark):
+@pytest.mark.parametrize("most_copied", [0, 1_000_000])
+def test_passages_match_brute_force(spark, most_copied):
     """Made-up texts over few words, so that grams repeat, with copied passages of
     many lengths, short items and odd rows."""
     draw = random.Random(4)
@@ -52,7 +55,7 @@ def test_passages_match_brute_force(spark):
             text[at:at] = p[cut // 2:cut // 2 + draw.choice((5, 9, 10, 12, 50))]
         docs.append((k, draw.choice((" ", "-", ", ")).join(text).upper().replace("É", "é")))
     docs += [(None, items[0][1]), (None, "x"), (5, items[1][1]), (5, items[1][1]), (200, None), (201, ""), (202, "a " * 5000)]
-    assert result(spark, docs, items) == brute(docs, items, 10)
+    assert result(spark, docs, items, most_copied=most_copied) == brute(docs, items, 10)
 
 
 def test_empty_tables(spark):
