@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 # order column is a file position, so a bucket never holds more rows than this.
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
+# Ranges whose first rows are merged at once.
+_MERGED = 1 << 12
+
 _COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -111,14 +114,14 @@ def first_k_in_order(df: DataFrame, keys: Sequence[str], order: str, value: str,
     """Per key, the ``value`` of its first ``k`` rows by the unique numeric
     ``order`` column, as an array in that order.
 
-    Each order range (bucket) keeps only its own first ``k`` rows, so a key
-    with many rows contributes at most ``k`` candidates per bucket to the
-    final per-key list."""
-    b = "_fk_bucket"
-    ranked = (df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)))
-              .withColumn("_fk_r", F.row_number().over(
-                  Window.partitionBy(*keys, b).orderBy(order))))
-    cand = ranked.where(F.col("_fk_r") <= k)
+    Each order range (bucket) keeps only its own first ``k`` rows, then each range
+    of ``_MERGED`` such ranges does, and so on, so no task ever holds more than ``k``
+    rows of each of ``_MERGED`` ranges, however many rows a key has."""
+    b, cand = "_fk_bucket", df
+    for width in (bucket_width, bucket_width * _MERGED, bucket_width * _MERGED ** 2):
+        cand = (cand.withColumn(b, F.floor(F.col(order) / F.lit(width)))
+                .withColumn("_fk_r", F.row_number().over(Window.partitionBy(*keys, b).orderBy(order)))
+                .where(F.col("_fk_r") <= k))
     pairs = F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
     return (cand.groupBy(*keys).agg(F.slice(F.array_sort(pairs), 1, k).alias("_fk"))
             .select(*keys, F.transform("_fk", lambda s: s["v"]).alias(name)))

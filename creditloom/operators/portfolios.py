@@ -173,28 +173,31 @@ def set_fingerprints(holdings: DataFrame) -> DataFrame:
                                  F.bit_xor("_h").alias("_hxor")))
 
 
+def equal_classes(holdings: DataFrame) -> DataFrame:
+    """Portfolios that hold the same set of triples as another one: Name, leader (the
+    first Name of the class, itself included) and n_triples.
+
+    Portfolios with the same fingerprint are compared with the first of them, by
+    joining each one's triples once to the leader's (nulls equal)."""
+    prints = set_fingerprints(holdings).where(F.col("Name").isNotNull())
+    same = ["n_triples", "_hsum", "_hxor"]
+    leaders = prints.groupBy(*same).agg(F.min("Name").alias("leader"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    members = prints.join(leaders.drop("_n"), same).select("Name", "leader", "n_triples")
+    sets = holdings.select("Name", *TRIPLE).distinct()
+    own = sets.join(members, "Name").select("Name", "leader", "n_triples", *[F.col(c).alias(f"_{c}") for c in TRIPLE])
+    lead = sets.join(leaders.select(F.col("leader").alias("Name")), "Name").withColumnRenamed("Name", "_leader")
+    found = own.join(lead, [own["leader"] == lead["_leader"], *[own[f"_{c}"].eqNullSafe(lead[c]) for c in TRIPLE]])
+    return (found.groupBy("Name", "leader", "n_triples").agg(F.count(F.lit(1)).alias("_m"))
+            .where("_m = n_triples").drop("_m"))
+
+
 def identical_pairs(holdings: DataFrame) -> DataFrame:
     """Pairs of different portfolio names whose sets of triples are equal:
-    Name_a < Name_b, n_triples.
-
-    Candidates share a fingerprint; each candidate pair is then confirmed by
-    joining the two sets on the triple (null-safe) and counting matches, which
-    must equal the common set size."""
-    fp = set_fingerprints(holdings).where(F.col("Name").isNotNull())
-    a = fp.select(F.col("Name").alias("Name_a"), "n_triples", "_hsum", "_hxor")
-    b = fp.select(F.col("Name").alias("Name_b"), "n_triples", "_hsum", "_hxor")
-    cand = (a.join(b, ["n_triples", "_hsum", "_hxor"])
-            .where(F.col("Name_a") < F.col("Name_b")).select("Name_a", "Name_b", "n_triples"))
-    sets = holdings.select("Name", *TRIPLE).distinct()
-    left = sets.select(F.col("Name").alias("Name_a"), *[F.col(c).alias(f"a_{c}") for c in TRIPLE])
-    right = sets.select(F.col("Name").alias("Name_b"), *[F.col(c).alias(f"b_{c}") for c in TRIPLE])
-    pairs = cand.join(left, "Name_a")
-    cond = [pairs["Name_b"] == right["Name_b"]] + [
-        pairs[f"a_{c}"].eqNullSafe(right[f"b_{c}"]) for c in TRIPLE]
-    matched = (pairs.join(right, cond).groupBy(pairs["Name_a"], pairs["Name_b"])
-               .agg(F.count(F.lit(1)).alias("_m")))
-    return (cand.join(matched, ["Name_a", "Name_b"])
-            .where(F.col("_m") == F.col("n_triples")).select("Name_a", "Name_b", "n_triples"))
+    Name_a < Name_b, n_triples."""
+    classes = equal_classes(holdings)
+    a = classes.select("leader", F.col("Name").alias("Name_a"), "n_triples")
+    b = classes.select("leader", F.col("Name").alias("Name_b"))
+    return a.join(b, "leader").where("Name_a < Name_b").select("Name_a", "Name_b", "n_triples")
 
 
 def holdings_count(plain: DataFrame) -> DataFrame:
