@@ -17,7 +17,11 @@ from .batches import bounded, with_predictions
 _BITS = 15  # of an n-gram's bucket
 _ORDERS = (1, 2, 3)  # characters in an n-gram
 _PARTS = 8  # tasks that count the training texts
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(r"[^\W\d_]")  # letters, but also signs such as ² and ½
+
+
+def _has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _WORD.finditer(text))
 
 
 def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,7 +81,7 @@ def predictor(names: list[str], table: object) -> Callable[[pa.Array], list[pa.A
         for k, (h, starts) in enumerate(_grams(texts)):
             for j in range(len(names)):
                 total[:, j] += np.add.reduceat(table.value[j, k][h], starts, dtype=np.float64)
-        known = np.array([bool(_LETTER.search(t)) for t in texts], bool)
+        known = np.array([_has_letter(t) for t in texts], bool)
         best = total.argmax(1)
         # N-grams overlap, so their evidence is averaged over the orders.
         odds = np.exp((total - total.max(1, keepdims=True)) / len(_ORDERS)).sum(1)

@@ -20,7 +20,7 @@ from creditloom.llm.pseudo_likelihood import score_likelihood
 from creditloom.llm.quality import good_documents, score_quality
 
 ODD = [(None, "no id here", None, None), (9001, None, "en", "a"), (9002, "", "en", "a"), (9003, " \n ", None, "a"),
-       (9004, "12 34 !!", "en", None), (9005, "word " * 100_000, "en", "a"), (9006, "again", "en", "a"), (9006, "again", "en", "a")]
+       (9004, "12² ½ ① 34 !!", "en", None), (9005, "word " * 100_000, "en", "a"), (9006, "again", "en", "a"), (9006, "again", "en", "a")]
 WORDS = {"en": "the of and to in is that for it was with on as are this".split(),
          "xx": "zu oj qua vej klo pri ñandú jam tro kaj ĉiu sed".split()}
 
