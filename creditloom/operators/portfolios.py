@@ -31,8 +31,9 @@ SOURCE_FOLDERS = {"GCP_CLO": "Structured_CLO", "GCP_CRE": "Structured_CRE",
 ALL_STRUCTURED = "All_Structured"
 SELECTED_STRUCTURED = "All_Structured_Selected"
 WHOLE_BOOK = "All_Structured_NonStructured"
-# Bits kept for line_no when a part rank is packed above it into one order value.
-ORDER_BITS = 40
+# Bits kept for a position when a rank is packed above it into one order value: for
+# line numbers below the few sources, and for indexes below the members of a portfolio.
+LINE_BITS, INDEX_BITS = 60, 32
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,9 @@ def source_rank(source: str | Column = "source") -> Column:
     return expr
 
 
-def packed_order(rank: Column, line_no: Column) -> Column:
-    """One sortable long from a small part rank and a file position."""
-    return F.shiftleft(rank.cast("long"), ORDER_BITS) + line_no
+def packed_order(rank: Column, place: Column, bits: int = LINE_BITS) -> Column:
+    """One sortable long from a small rank and a place below it."""
+    return F.shiftleft(rank.cast("long"), bits) + place
 
 
 def as_holdings(df: DataFrame) -> DataFrame:
@@ -241,7 +242,7 @@ def compose(base: DataFrame, specs: list[tuple[str, list[str]]], checkpoint) ->
             skipped.append((name, "missing member"))
             continue
         rows = current.join(F.broadcast(wanted), "Name").select(
-            packed_order(F.col("_member"), F.col("ParameterSetIndex").cast("long")).alias("_order"),
+            packed_order(F.col("_member"), F.col("ParameterSetIndex").cast("long"), INDEX_BITS).alias("_order"),
             *TRIPLE)
         result = single_portfolio(first_per_triple(rows, "_order"), name, "_order")
         result = checkpoint(result)

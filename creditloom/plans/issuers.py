@@ -102,10 +102,12 @@ def route_children(spark: SparkSession, root: str) -> DataFrame:
                             F.lit(None).cast("string").alias("Type"), F.lit(True).alias("routed"))
     resolved = (b.instruments.where(F.col("asset_class") != inst_ops.MBS_CLASS)
                 .select(instrument_key().alias("Name"), "counterpartyName", "asset_class",
-                        inst_ops.style_type().alias("Type"))
-                .where(F.col("Type").isNotNull())
+                        inst_ops.style_type().alias("Type"), "line_no")
+                .where(F.col("Type").isNotNull() & F.col("Name").isNotNull())
                 .join(cohorts, ["counterpartyName", "asset_class"], "inner")
-                .select("Name", "Type", "has_pd_curve").distinct())
+                .select("Name", "Type", "has_pd_curve", "line_no"))
+    # One way for each key: the first row in file order decides.
+    resolved = first_in_order(resolved, ["Name"], "line_no").drop("line_no")
 
     def by_instrument(df: DataFrame, child: str, types: tuple[str, ...] | None) -> DataFrame:
         rows = df.select("line_no", instrument_key().alias("Name")).join(resolved, "Name", "left")
