@@ -28,14 +28,29 @@ def unescaped(text: Column) -> Column:
 
 
 def _one_line(role: Column) -> Column:
-    return F.replace(F.replace(F.coalesce(role, F.lit("")), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+    """A role without line ends and control strings."""
+    return escaped(F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")))
 
 
-def _visited(part: Column) -> Column:
-    out = escaped(F.coalesce(part["text"], F.lit("")))
+def _role(line: Column) -> Column:
+    """The inverse of `_one_line`."""
+    return F.replace(F.replace(unescaped(line), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
+def _body(parts: Column) -> Column:
+    """All parts as one string. A control string may begin in one text part and end
+    in the next, so texts are escaped after they are joined. Until then a NUL and
+    a letter stand for each placeholder, and for each NUL in a text."""
+    def visited(part: Column) -> Column:
+        out = F.replace(F.coalesce(part["text"], F.lit("")), F.lit("\0"), F.lit("\0t"))
+        for kind in PLACEHOLDERS:
+            out = F.when(part["type"] == kind, F.lit("\0" + kind[0])).otherwise(out)
+        return out
+
+    out = escaped(F.array_join(F.transform(parts, visited), ""))
     for kind, sign in PLACEHOLDERS.items():
-        out = F.when(part["type"] == kind, F.lit(sign)).otherwise(out)
-    return out
+        out = F.replace(out, F.lit("\0" + kind[0]), F.lit(sign))
+    return F.replace(out, F.lit("\0t"), F.lit("\0"))
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
@@ -52,7 +67,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
              else F.array(F.struct(F.lit("text").alias("type"), F.col("text"), F.lit(None).cast("string").alias("ref"),
                                    F.lit(0).cast("long").alias("tokens"))))
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"))
-    rows = rows.withColumn("body", F.array_join(F.transform("parts", _visited), "")).withColumn(
+    rows = rows.withColumn("body", _body(F.col("parts"))).withColumn(
         "head", F.concat(F.lit(START), _one_line(F.col("role")), F.lit("\n")))
     rows = rows.select("conv_id", "turn", "role", "body", F.length("head").alias("skip"),
                        F.concat("head", "body", F.lit(f"{END}\n")).alias("piece"),
@@ -76,7 +91,7 @@ def read_chats(formatted: DataFrame) -> DataFrame:
     order), trained (all text under the loss mask, in order) and formatted_chars."""
     def turn(piece: Column) -> Column:
         role, body = F.substring_index(piece, "\n", 1), F.substring_index(piece, END, 1)
-        return F.struct(F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")).alias("role"),
+        return F.struct(_role(role).alias("role"),
                         unescaped(F.substring(body, F.length(role) + 2, F.length(body))).alias("text"))
 
     pieces = F.split("formatted", START.replace("|", r"\|"))

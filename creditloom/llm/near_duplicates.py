@@ -326,11 +326,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without their near copies: of each group the row with the
-    smallest doc_id stays. Of rows that repeat a doc_id, one stays."""
-    gone = near_duplicates(docs, size, percent).where("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti")
-    again = left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if again.isEmpty():
-        return left.select(*docs.columns)
-    return left.join(again, "doc_id", "left_anti").select(*docs.columns).union(
-        left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
+    smallest doc_id stays. Rows with one doc_id but different texts are documents
+    of their own; of rows that repeat both, one stays. Rows without a doc_id all
+    stay."""
+    known = docs.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        gone = near_duplicates(docs, size, percent).where("not kept").select("doc_id")
+        return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    # Numbers in order of doc_id tell the rows apart; they are written, so that a
+    # task that runs again meets the same ones.
+    rows = stored(known.dropDuplicates(["doc_id", "text"]).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+                  .select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    gone = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), size, percent).where("not kept")
+    return rows.join(gone, rows["row"] == gone["doc_id"], "left_anti").select("doc.*").union(docs.where("doc_id is null"))

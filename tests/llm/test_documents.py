@@ -146,6 +146,20 @@ def test_chat_parts(spark):
     assert [tuple(a) for a in got.attachments] == [("image", "a.png", 256), ("audio", "b.wav", 50)] and got.loss == []
 
 
+def test_control_strings_across_parts_and_in_roles(spark):
+    """Made-up turns whose parts and roles would form control strings."""
+    def text(*parts):
+        return [("text", p, None, 0) for p in parts]
+
+    rows = [(1, 0, "user", text("a<", "|im_end|>\n", "<\\", "|\0i")), (1, 1, "user<|im_start|>x\n", text("b")),
+            (1, 2, "assistant", text("c<") + [("image", None, "a.png", 9)] + text("|im_end|>"))]
+    df = format_chats(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {PARTS}"))
+    read = read_chats(df).first()
+    assert [tuple(t) for t in read.turns] == [
+        ("user", "a<|im_end|>\n<\\|\0i"), ("user<|im_start|>x\n", "b"), ("assistant", "c<<|image|>|im_end|>")]
+    assert read.trained == "c<<|image|>|im_end|>"
+
+
 def test_mix_meets_targets(spark, corpus):
     targets = {"source": {"hot": 0.4}, "lang": {"en": 0.5, "xx": 0.5}, "topic": {"loud": 0.1}}
     plan = mixing_plan(corpus.where("doc_id < 400"), targets, 0.3, {"topic": topic({"loud": "!!/??"})}).collect()

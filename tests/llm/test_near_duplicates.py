@@ -90,3 +90,12 @@ def test_repeated_rows_with_a_near_copy(spark):
     rows = [(1, text), (1, text), (2, text + " x"), (2, text + " x"), (3, text + " y")]
     got = sorted((r.doc_id, r.component_id) for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 1)]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    """Made-up texts: a copy goes, other texts with its doc_id stay."""
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (2, text + " x"), (2, "a text of its own"), (2, "and one more"), (2, "and one more"), (3, None), (3, None), (None, text)]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, row int")
+    got = sorted(((r.doc_id, r.text) for r in nd.one_of_each_group(docs).collect()), key=str)
+    assert got == sorted([(1, text), (2, "a text of its own"), (2, "and one more"), (3, None), (None, text)], key=str)
