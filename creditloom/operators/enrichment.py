@@ -9,17 +9,22 @@ Order of the waterfall: match ids, take the model country, rewrite score
 models to the model country's region, take the model RSQ, fall back to the
 two-letter country code, fill RSQ, then replace, impute or equal-weight
 loadings of issuers that ask for imputation (a loading row with a null code).
+
+Where an issuer's loadings come from is decided once, in the table that
+`loading_decisions` writes; the loadings and the audit both read it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import normalise_pid, numbered_code
 from ..options import ConvertOptions
+from ..session import checkpoint_dir
 from ..sources.schemas import N_COUNTRY_FACTORS, N_INDUSTRY_FACTORS
 
 GC = "GC"
@@ -39,14 +44,17 @@ def decode_country(model: DataFrame) -> F.Column:
     return F.coalesce(*[F.when(F.col(c) == 1, numbered_code("C", int(c[4:]))) for c in reversed(cols)])
 
 
-def industry_weights_long(model: DataFrame, id_cols: list[str]) -> DataFrame:
-    """Wide industry weights as rows ``(*id_cols, Code, Weight)`` with Weight > 0."""
+def industry_weights(model: DataFrame) -> Column:
+    """The positive industry weights of a row as an array of (Code, Weight)."""
     cols = weight_columns(model, "iwgt") or [f"iwgt{k}" for k in range(1, N_INDUSTRY_FACTORS + 1)]
     pairs = F.array(*[F.struct(numbered_code("N", int(c[4:])).alias("Code"),
                                F.col(c).cast("double").alias("Weight")) for c in cols])
-    return (model.select(*id_cols, F.explode(pairs).alias("_p"))
-            .select(*id_cols, "_p.Code", "_p.Weight")
-            .where(F.col("Weight") > 0))
+    return F.filter(pairs, lambda p: p["Weight"] > 0)
+
+
+def industry_weights_long(model: DataFrame, id_cols: list[str]) -> DataFrame:
+    """Wide industry weights as rows ``(*id_cols, Code, Weight)`` with Weight > 0."""
+    return model.select(*id_cols, F.inline(industry_weights(model)))
 
 
 @dataclass(frozen=True)
@@ -134,19 +142,40 @@ def resolve_attributes(issuers_gc: DataFrame, model: FactorModel,
     return df
 
 
-def null_factor_names(loadings: DataFrame, issuers_gc: DataFrame) -> DataFrame:
-    """Names of GC issuers with a GC loading row whose code is null."""
-    asks = (loadings.where((F.col("asset_class") == GC) & F.col("factors").isNull())
-            .select(F.col("counterpartyName").alias("Name")).distinct())
-    known = issuers_gc.select(F.col("counterpartyName").alias("Name")).distinct()
-    return asks.join(known, "Name", "left_semi")
+def loading_decisions(issuers_gc: DataFrame, loadings: DataFrame, model: FactorModel,
+                      options: ConvertOptions = ConvertOptions()) -> DataFrame:
+    """Where the loadings of each corporate issuer come from: Name, pid_n,
+    securityType, public (in the factor model), had_loadings, and origin:
+
+    * ``model``: the factor model's weights replace the user's,
+    * ``impute``: the user asks for weights that the model lacks,
+    * ``user``: the user's own, if any.
+
+    All but pid_n and securityType hold for the whole issuer; one with several
+    of these has a row for each. Issuers without a name are left out. The table
+    is written to the checkpoint folder, so its readers share one computation.
+    """
+    named = issuers_gc.where(F.col("counterpartyName").isNotNull()).select(
+        F.col("counterpartyName").alias("Name"), "pid_n", "securityType").distinct()
+    firms = model.firms.select("pid_n").distinct().withColumn("_firm", F.lit(True))
+    no = F.lit(False)
+    seen = named.join(firms, "pid_n", "left").select(
+        "Name", F.lit(True).alias("issuer"), F.coalesce("_firm", no).alias("public"), no.alias("had_loadings"), no.alias("asks"))
+    held = loadings.where((F.col("asset_class") == GC) & F.col("counterpartyName").isNotNull()).select(
+        F.col("counterpartyName").alias("Name"), no.alias("issuer"), no.alias("public"), F.lit(True).alias("had_loadings"),
+        F.col("factors").isNull().alias("asks"))
+    flags = seen.union(held).groupBy("Name").agg(*[F.bool_or(c).alias(c) for c in ("issuer", "public", "had_loadings", "asks")])
+    replaced = F.col("public") & (F.lit(options.prefer_model_industry) | F.col("asks"))
+    decided = flags.where("issuer").select("Name", "public", "had_loadings", F.when(replaced, "model").when(
+        F.col("asks"), "impute").otherwise("user").alias("origin"))
+    checkpoint_dir(issuers_gc.sparkSession)
+    return named.join(decided, "Name").checkpoint()
 
 
 @dataclass(frozen=True)
 class LoadingSources:
-    """Intermediate results of the loading waterfall."""
+    """Rows that replace or fill the users' loadings."""
 
-    replaced: DataFrame        # Name of issuers whose loadings come from the model
     model_rows: DataFrame      # Name, Code, Weight
     peer_means: DataFrame      # securityType, Code, Weight, RSQ
     peer_rsq: DataFrame        # securityType, RSQ
@@ -154,73 +183,42 @@ class LoadingSources:
     equal_rows: DataFrame      # Name, Code, Weight
 
 
-def loading_sources(issuers_gc: DataFrame, loadings: DataFrame, model: FactorModel,
-                    options: ConvertOptions = ConvertOptions()) -> LoadingSources:
-    issuers_pub = _public_join(issuers_gc, model)
-    nulls = null_factor_names(loadings, issuers_gc)
-    public_rows = issuers_pub.where(F.col("public"))
-    if options.prefer_model_industry:
-        chosen = public_rows
-    else:
-        chosen = public_rows.join(nulls.withColumnRenamed("Name", "counterpartyName"),
-                                  "counterpartyName", "left_semi")
-    replaced = chosen.select(F.col("counterpartyName").alias("Name")).distinct()
-
+def loading_sources(decisions: DataFrame, model: FactorModel, options: ConvertOptions = ConvertOptions()) -> LoadingSources:
+    """What the factor model, peer means and equal weights give to the issuers
+    that ``loading_decisions`` sends there."""
     # Every model row of the pid takes part, so repeated ids fan out here.
-    pairs = (chosen.select(F.col("counterpartyName").alias("Name"), "pid_n", "securityType")
-             .distinct().join(model.firms.drop("securityType") if "securityType" in model.firms.columns
-                              else model.firms, "pid_n", "inner"))
+    wcols = weight_columns(model.firms, "iwgt")
+    pairs = (decisions.where("origin = 'model'").select("Name", "pid_n", "securityType")
+             .join(model.firms.select("pid_n", "RSQ", *wcols), "pid_n"))
     model_rows = industry_weights_long(pairs, ["Name"]).distinct()
 
     # Peer means over the replaced issuers, zeros counted, on the wide table.
-    peers = pairs.where(F.col("securityType").isNotNull())
-    wcols = weight_columns(model.firms, "iwgt")
-    means = peers.groupBy("securityType").agg(
-        *[F.avg(F.col(c)).alias(c) for c in wcols], F.avg("RSQ").alias("RSQ"))
-    peer_rsq = means.select("securityType", "RSQ")
-    peer_means = industry_weights_long(means, ["securityType", "RSQ"]).select(
-        "securityType", "Code", "Weight", "RSQ")
-
-    targets = nulls.join(replaced, "Name", "left_anti")
-    target_types = (issuers_gc.select(F.col("counterpartyName").alias("Name"), "securityType")
-                    .where(F.col("securityType").isNotNull()).distinct()
-                    .join(targets, "Name", "left_semi"))
+    means = pairs.where(F.col("securityType").isNotNull()).groupBy("securityType").agg(
+        *[F.avg(c).alias(c) for c in wcols], F.avg("RSQ").alias("RSQ"))
+    peer_means = industry_weights_long(means, ["securityType", "RSQ"]).select("securityType", "Code", "Weight", "RSQ")
+
+    targets = decisions.where("origin = 'impute'").select("Name", "securityType").distinct()
     if options.fill_loadings_from_peers:
-        peer_rows = target_types.join(peer_means.drop("RSQ"), "securityType", "inner").select(
-            "Name", "securityType", "Code", "Weight")
+        targets = targets.join(means.select("securityType", industry_weights(means).alias("_peers")), "securityType", "left")
     else:
-        peer_rows = target_types.limit(0).select(
-            "Name", "securityType", F.lit(None).cast("string").alias("Code"),
-            F.lit(None).cast("double").alias("Weight"))
-    served = peer_rows.select("Name").distinct()
-    rest = targets.join(served, "Name", "left_anti")
-    codes = model.industry_code_list()
-    equal_rows = (rest.withColumn("_codes", codes)
+        targets = targets.withColumn("_peers", F.array().cast("array<struct<Code:string,Weight:double>>"))
+    peer_rows = targets.select("Name", "securityType", F.inline("_peers"))
+    unserved = targets.groupBy("Name").agg(F.max(F.coalesce(F.size("_peers"), F.lit(0))).alias("_n")).where("_n <= 0")
+    equal_rows = (unserved.withColumn("_codes", model.industry_code_list())
                   .select("Name", F.explode("_codes").alias("Code"), (1 / F.size("_codes")).alias("Weight")))
-    return LoadingSources(replaced, model_rows, peer_means, peer_rsq, peer_rows, equal_rows)
+    return LoadingSources(model_rows, peer_means, means.select("securityType", "RSQ"), peer_rows, equal_rows)
 
 
-def corporate_loadings(issuers_gc: DataFrame, loadings: DataFrame, model: FactorModel,
+def corporate_loadings(decisions: DataFrame, loadings: DataFrame, model: FactorModel,
                        options: ConvertOptions = ConvertOptions()) -> DataFrame:
     """Final GC loadings: Name, Code, Weight, source (user, model, peers, equal)."""
-    src = loading_sources(issuers_gc, loadings, model, options)
-    names = issuers_gc.select(F.col("counterpartyName").alias("Name")).distinct()
-    user = (loadings.where(F.col("asset_class") == GC)
-            .select(F.col("counterpartyName").alias("Name"), F.col("factors").alias("Code"),
-                    F.col("weights").alias("Weight"))
-            .join(names, "Name", "left_semi")
-            .join(src.replaced, "Name", "left_anti"))
-    nulls = null_factor_names(loadings, issuers_gc).join(src.replaced, "Name", "left_anti")
-    user = user.join(nulls.withColumn("_nf", F.lit(True)), "Name", "left")
-    user = user.where(~(F.coalesce(F.col("_nf"), F.lit(False)) & F.col("Code").isNull())).drop("_nf")
-    parts = [user.withColumn("source", F.lit("user")),
-             src.model_rows.withColumn("source", F.lit("model")),
-             src.peer_rows.select("Name", "Code", "Weight").withColumn("source", F.lit("peers")),
-             src.equal_rows.withColumn("source", F.lit("equal"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    src = loading_sources(decisions, model, options)
+    # A null code asks for other weights, which the issuer gets or has by now.
+    user = (loadings.where((F.col("asset_class") == GC) & F.col("factors").isNotNull())
+            .select(F.col("counterpartyName").alias("Name"), F.col("factors").alias("Code"), F.col("weights").alias("Weight"))
+            .join(decisions.where("origin <> 'model'"), "Name", "left_semi"))
+    parts = {"user": user, "model": src.model_rows, "peers": src.peer_rows.drop("securityType"), "equal": src.equal_rows}
+    return reduce(DataFrame.unionByName, [rows.withColumn("source", F.lit(name)) for name, rows in parts.items()]).distinct()
 
 
 def enrich_corporates(issuers: DataFrame, loadings: DataFrame, model: FactorModel,
@@ -231,30 +229,20 @@ def enrich_corporates(issuers: DataFrame, loadings: DataFrame, model: FactorMode
     if options.fill_rsq_with_constant:
         rsq = F.coalesce(F.col("RSQ_model"), F.lit(options.default_rsq))
     else:
-        src = loading_sources(rows, loadings, model, options)
+        src = loading_sources(loading_decisions(rows, loadings, model, options), model, options)
         attrs = attrs.join(src.peer_rsq.withColumnRenamed("RSQ", "_peer_rsq"),
                            "securityType", "left")
         rsq = F.coalesce(F.col("RSQ_model"), F.col("_peer_rsq"))
     return attrs.withColumn("RSQ", rsq)
 
 
-def enrichment_audit(issuers: DataFrame, loadings: DataFrame, model: FactorModel,
-                     options: ConvertOptions = ConvertOptions()) -> DataFrame:
-    """Findings per GC issuer name: private, no_loadings, lost, still_null."""
-    gc = gc_issuers(issuers).where(F.col("counterpartyName").isNotNull())
-    names = gc.select(F.col("counterpartyName").alias("Name")).distinct()
-    pub = (_public_join(gc, model).groupBy(F.col("counterpartyName").alias("Name"))
-           .agg(F.max(F.col("public").cast("int")).alias("_pub")))
-    private = pub.where(F.col("_pub") == 0).select(F.lit("private").alias("finding"), "Name")
-    had = (loadings.where(F.col("asset_class") == GC)
-           .select(F.col("counterpartyName").alias("Name")).distinct())
-    final = corporate_loadings(gc, loadings, model, options)
-    have = final.select("Name").distinct()
-    no_loadings = names.join(had, "Name", "left_anti").select(
-        F.lit("no_loadings").alias("finding"), "Name")
-    lost = (names.join(had, "Name", "left_semi").join(have, "Name", "left_anti")
-            .select(F.lit("lost").alias("finding"), "Name"))
-    still = (final.where(F.col("Code").isNull() | F.col("Weight").isNull())
-             .join(names, "Name", "left_semi")
-             .select(F.lit("still_null").alias("finding"), "Name").distinct())
-    return private.unionByName(no_loadings).unionByName(lost).unionByName(still)
+def enrichment_audit(decisions: DataFrame, final: DataFrame) -> DataFrame:
+    """Findings about corporate issuers, by the decisions on their loadings and
+    the final loadings: finding (private, no_loadings, lost, still_null), Name."""
+    issuers = decisions.select("Name", "public", "had_loadings").distinct()
+    rows = final.groupBy("Name").agg(F.bool_or(F.col("Code").isNull() | F.col("Weight").isNull()).alias("_null"))
+    has = F.col("_null").isNotNull()
+    findings = {"private": ~F.col("public"), "no_loadings": ~F.col("had_loadings") & ~has,
+                "lost": F.col("had_loadings") & ~has, "still_null": F.col("_null")}
+    listed = F.array_compact(F.array(*[F.when(found, name) for name, found in findings.items()]))
+    return issuers.join(rows, "Name", "left").select(F.explode(listed).alias("finding"), "Name")

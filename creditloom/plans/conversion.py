@@ -50,6 +50,7 @@ class Bundle:
 
     tables: dict[str, DataFrame]
     shared: tuple[DataFrame, ...] = ()  # persisted while the bundle is in use
+    audit: DataFrame | None = None  # findings about corporate issuers
 
     def release(self) -> None:
         for df in self.shared:
@@ -68,25 +69,33 @@ def enriched_issuers(b: Book, options: ConvertOptions) -> DataFrame:
                                                       F.lit(False))))
 
 
-def converted_loadings(b: Book, options: ConvertOptions) -> DataFrame:
-    """Loading rows with the corporate ones replaced by the waterfall's result."""
+def corporate_waterfall(b: Book, options: ConvertOptions) -> tuple[DataFrame, DataFrame]:
+    """The final corporate loadings, persisted, and the audit of how they came about."""
     model = enrich.FactorModel.of(b.firm_factors, b.factor_codes)
-    corp = enrich.corporate_loadings(enrich.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, model, options)
-    corp = corp.select(F.col("Name").alias("counterpartyName"), F.lit(enrich.GC).alias("asset_class"),
-                       F.col("Code").alias("factors"), F.col("Weight").alias("weights"),
-                       F.lit(0).cast("bigint").alias("line_no"))
-    rest = b.factor_loadings.where(~F.coalesce(F.col("asset_class") == enrich.GC, F.lit(False)))
-    return rest.unionByName(corp)
+    decisions = enrich.loading_decisions(enrich.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, model, options)
+    final = enrich.corporate_loadings(decisions, b.factor_loadings, model, options).persist()
+    return final, enrich.enrichment_audit(decisions, final)
+
+
+def with_corporate(loadings: DataFrame, final: DataFrame) -> DataFrame:
+    """Loading rows with the corporate ones replaced by the waterfall's result."""
+    corp = final.select(F.col("Name").alias("counterpartyName"), F.lit(enrich.GC).alias("asset_class"),
+                        F.col("Code").alias("factors"), F.col("Weight").alias("weights"),
+                        F.lit(0).cast("bigint").alias("line_no"))
+    return loadings.where(~F.coalesce(F.col("asset_class") == enrich.GC, F.lit(False))).unionByName(corp)
 
 
 def convert(b: Book, options: ConvertOptions = DEFAULTS) -> Bundle:
     """All bundle tables of a book (see ``convert_book``)."""
     b.require("issuers", "factor_loadings", "instruments", "lgd_points")
     as_of = options.as_of
-    enriched = b.firm_factors is not None
-    issuers = issuer_rows(enriched_issuers(b, options) if enriched else b.issuers, b.pd_points, options)
+    issuers, loadings, audit, shared = b.issuers, b.factor_loadings, None, ()
+    if b.firm_factors is not None:
+        final, audit = corporate_waterfall(b, options)
+        issuers, loadings, shared = enriched_issuers(b, options), with_corporate(loadings, final), (final,)
+    issuers = issuer_rows(issuers, b.pd_points, options)
     cohorts = inst_ops.issuer_cohorts(b.issuers, b.pd_points).withColumnRenamed("counterpartyName", "Name")
-    loadings = loading_table_rows(converted_loadings(b, options) if enriched else b.factor_loadings, b.issuers)
+    loadings = loading_table_rows(loadings, b.issuers)
     # Frames that feed several tables are computed once.
     terms = _typed_terms(b, as_of).where(F.col("Type").isNotNull()).persist()
     kept = terms.select("Name", "Type", "has_pd_curve", "asset_class").distinct().persist()
@@ -125,7 +134,7 @@ def convert(b: Book, options: ConvertOptions = DEFAULTS) -> Bundle:
             "table", F.lit("portfolio_header"))
         tables["holding"] = port_ops.plain_holdings(b.holdings, b.instruments, as_of).drop("line_no").withColumn(
             "table", F.lit("holding"))
-    return Bundle(tables, (terms, kept, lgd))
+    return Bundle(tables, (terms, kept, lgd, *shared), audit)
 
 
 def strict_check(b: Book) -> None:
@@ -146,14 +155,17 @@ def write_coupon_headers(spark: SparkSession, out: str) -> None:
 def write_converted(b: Book, out: str, options: ConvertOptions = DEFAULTS) -> None:
     """Convert a book and write the bundle under ``out``, a new folder, with
     reports of what was left out: ``dropped_rows`` and their number by reason,
-    ``removed_instruments`` and ``loading_rejects``. A strict run stops before
-    anything is written."""
+    ``removed_instruments`` and ``loading_rejects``, and ``enrichment_audit`` with
+    findings about corporate issuers. A strict run stops before anything is
+    written."""
     spark = b.issuers.sparkSession
     if options.strict:
         strict_check(b)
     bundle = convert(b, options)
     write_bundle(bundle.tables, out, WRITE_ORDER, options.format_version)
     write_coupon_headers(spark, out)
+    if bundle.audit is not None:
+        write_report(bundle.audit, out, "enrichment_audit")
     bundle.release()
     write_report(inst_ops.removed_keys(b.instruments, options.as_of), out, "removed_instruments")
     write_report(rejected_groups(b.factor_loadings, b.issuers), out, "loading_rejects")

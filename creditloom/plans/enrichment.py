@@ -11,6 +11,7 @@ from ..functions.keys import normalise_pid
 from ..operators import enrichment as ops
 from ..operators.enrichment import FactorModel
 from ..options import ConvertOptions
+from ..sources.book import Book
 from .common import book
 
 DEFAULTS = ConvertOptions()
@@ -66,7 +67,8 @@ def resolve_rsq(spark: SparkSession, root: str, options: ConvertOptions = DEFAUL
     model = _model(b)
     gc = ops.gc_issuers(b.issuers)
     attrs = ops.resolve_attributes(gc, model, options)
-    peers = ops.loading_sources(gc, b.factor_loadings, model, options).peer_rsq
+    decisions = ops.loading_decisions(gc, b.factor_loadings, model, options)
+    peers = ops.loading_sources(decisions, model, options).peer_rsq
     out = attrs.join(peers.withColumnRenamed("RSQ", "_peer_rsq"), "securityType", "left")
     return out.select("line_no", F.col("counterpartyName").alias("Name"), "RSQ_model",
                       F.coalesce("RSQ_model", F.lit(options.default_rsq)).alias("RSQ_constant"),
@@ -98,9 +100,15 @@ def load_factor_model(spark: SparkSession, root: str) -> DataFrame:
                      total.alias("industry_total"))
 
 
-def _sources(spark: SparkSession, root: str, options: ConvertOptions) -> ops.LoadingSources:
+def _decided(spark: SparkSession, root: str, options: ConvertOptions) -> tuple[Book, FactorModel, DataFrame]:
     b = book(spark, root, "issuers", "firm_factors", "factor_codes", "factor_loadings")
-    return ops.loading_sources(ops.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, _model(b), options)
+    model = _model(b)
+    return b, model, ops.loading_decisions(ops.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, model, options)
+
+
+def _sources(spark: SparkSession, root: str, options: ConvertOptions) -> ops.LoadingSources:
+    _, model, decisions = _decided(spark, root, options)
+    return ops.loading_sources(decisions, model, options)
 
 
 def apply_public_loadings(spark: SparkSession, root: str,
@@ -130,8 +138,8 @@ def equal_weight_loadings(spark: SparkSession, root: str,
 def corporate_loadings(spark: SparkSession, root: str,
                        options: ConvertOptions = DEFAULTS) -> DataFrame:
     """Corporate loadings after the whole waterfall, with their source."""
-    b = book(spark, root, "issuers", "firm_factors", "factor_codes", "factor_loadings")
-    return ops.corporate_loadings(ops.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, _model(b), options)
+    b, model, decisions = _decided(spark, root, options)
+    return ops.corporate_loadings(decisions, b.factor_loadings, model, options)
 
 
 def enrich_corporates(spark: SparkSession, root: str, options: ConvertOptions = DEFAULTS) -> DataFrame:
@@ -145,5 +153,5 @@ def enrich_corporates(spark: SparkSession, root: str, options: ConvertOptions =
 def enrichment_audit(spark: SparkSession, root: str, options: ConvertOptions = DEFAULTS) -> DataFrame:
     """Corporate issuers treated as private, without loadings, with lost
     loadings or with loadings still null."""
-    b = book(spark, root, "issuers", "firm_factors", "factor_codes", "factor_loadings")
-    return ops.enrichment_audit(b.issuers, b.factor_loadings, _model(b), options)
+    b, model, decisions = _decided(spark, root, options)
+    return ops.enrichment_audit(decisions, ops.corporate_loadings(decisions, b.factor_loadings, model, options))
