@@ -25,7 +25,7 @@ from ..sources.bundle import (read_report, scan_bundle, write_bundle, write_empt
 from ..sources.templates import TEMPLATES
 from .curves import lgd_of, repaired_pd_points
 from .dropped import DROPPED, dropped
-from .instruments import _typed_terms
+from .instruments import _typed_terms, instruments_without_parent
 from .issuers import issuer_rows
 from .loadings import loading_table_rows, rejected_groups
 from .mbs import mbs_tables
@@ -155,7 +155,8 @@ def write_coupon_headers(spark: SparkSession, out: str) -> None:
 def write_converted(b: Book, out: str, options: ConvertOptions = DEFAULTS) -> None:
     """Convert a book and write the bundle under ``out``, a new folder, with
     reports of what was left out: ``dropped_rows`` and their number by reason,
-    ``removed_instruments`` and ``loading_rejects``, and ``enrichment_audit`` with
+    ``removed_instruments``, ``loading_rejects``, ``instruments_without_parent`` (no
+    issuer has the name before their first dot), and ``enrichment_audit`` with
     findings about corporate issuers. A strict run stops before anything is
     written."""
     spark = b.issuers.sparkSession
@@ -169,6 +170,7 @@ def write_converted(b: Book, out: str, options: ConvertOptions = DEFAULTS) -> No
     bundle.release()
     write_report(inst_ops.removed_keys(b.instruments, options.as_of), out, "removed_instruments")
     write_report(rejected_groups(b.factor_loadings, b.issuers), out, "loading_rejects")
+    write_report(instruments_without_parent(b), out, "instruments_without_parent")
     if b.cashflows is not None and b.coupon_payments is not None:
         write_report(dropped(b, options.as_of), out, "dropped_rows")
         listed = read_report(spark, out, "dropped_rows", DROPPED)

@@ -15,6 +15,7 @@ from ..operators import instruments as ops
 from ..operators.indexing import distinct_first, first_in_order, first_k_in_order, index_in_order
 from ..operators.instruments import AS_OF
 from ..sources.templates import RISK_FACTORS_SINCE
+from ..sources.book import Book
 from .common import book
 
 
@@ -50,7 +51,7 @@ def instrument_type_index(spark: SparkSession, root: str, remove_matured: bool =
                                      remove_matured)
 
 
-def _parents(b) -> tuple[DataFrame, DataFrame]:
+def _parents(b: Book) -> tuple[DataFrame, DataFrame]:
     names = (b.instruments.select(instrument_key().alias("Name"))
              .where(F.col("Name").isNotNull()).distinct()
              .select("Name", parent_of("Name").alias("parent"), local_id_of("Name").alias("local_id")))
@@ -66,9 +67,9 @@ def attach_instruments(spark: SparkSession, root: str) -> DataFrame:
     return names.join(issuers, strip_ws("parent") == issuers["_p"], "left_semi")
 
 
-def instruments_without_parent(spark: SparkSession, root: str) -> DataFrame:
+def instruments_without_parent(b: Book) -> DataFrame:
     """Rejects of ``attach_instruments``: Name, reason 'no parent'."""
-    names, issuers = _parents(book(spark, root, "instruments", "issuers"))
+    names, issuers = _parents(b)
     return (names.join(issuers, strip_ws("parent") == issuers["_p"], "left_anti")
             .select("Name", F.lit("no parent").alias("reason")))
 

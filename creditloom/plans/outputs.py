@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import instrument_key, strip_ws
 from ..operators import instruments as inst_ops
 from ..session import checkpoint_dir
+from ..sources.requests import RequestFormat, write_request_documents
 from .common import book, union_all
 
 BASE_MODEL = "Base"
@@ -148,18 +149,11 @@ def describe_outputs(spark: SparkSession, root: str, requests: DataFrame,
     return describe_output_rows(select_outputs(spark, root, requests), root_path)
 
 
-def write_output_requests(described: DataFrame, folder: str) -> DataFrame:
-    """Write one XML request document per output type under ``folder``
-    (``output_type=<type>/part-*.xml``, a ``parameter`` element per entity
-    inside a ``requests`` root) and return the parameters written per type,
-    read back from the files."""
-    rows = described.select("output_type", F.col("path").alias("_path"),
-                            F.col("member").alias("_member"), F.col("period").alias("_period"),
-                            F.col("entity").alias("_entity"))
-    (rows.write.mode("overwrite").partitionBy("output_type")
-     .format("xml").option("rootTag", "requests").option("rowTag", "parameter").save(folder))
-    back = (described.sparkSession.read.format("xml").option("rowTag", "parameter")
-            .load(folder))
+def write_output_requests(described: DataFrame, folder: str, layout: RequestFormat = RequestFormat()) -> DataFrame:
+    """Write one request document per output type under ``folder``, a new one, and
+    return the number of parameters in each, read back from the files."""
+    write_request_documents(described, folder, layout)
+    back = described.sparkSession.read.schema("_id string, output_type string").option("rowTag", "parameter").format("xml").load(folder)
     return back.groupBy("output_type").agg(F.count(F.lit(1)).alias("n_parameters"))
 
 
