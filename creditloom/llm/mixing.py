@@ -37,6 +37,32 @@ def rake(tokens: np.ndarray, places: np.ndarray, targets: list[np.ndarray], tota
     return fitted
 
 
+def word_count() -> Column:
+    """Words at spaces of the text; none if it is null or empty."""
+    text = F.coalesce("text", F.lit(""))
+    return F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long")
+
+
+def shares_up_to(docs: DataFrame, column: str, ceiling: float) -> dict[str, float]:
+    """Targets that let no category have more than `ceiling` of the tokens: the
+    categories that would, with the ceiling as their share. All others keep their
+    proportions in what these leave. Null is no category.
+
+    At most 1 / ceiling categories can reach it, and they are the largest, so only
+    as many leave Spark, however many there are."""
+    sizes = docs.groupBy(column).agg(F.sum(word_count()).alias("tokens")).persist()
+    left, room = sizes.agg(F.sum("tokens")).first()[0] or 0, 1.0
+    largest = sizes.where(F.col(column).isNotNull()).orderBy(F.desc("tokens"), column).limit(int(1 / ceiling) + 1).collect()
+    sizes.unpersist()
+    shares = {}
+    for name, tokens in largest:
+        if tokens * room <= ceiling * left:
+            break
+        shares[name] = ceiling
+        left, room = left - tokens, room - ceiling
+    return shares
+
+
 def mixed(docs: DataFrame, targets: Targets, share: float = 0.5, seed: int = 0,
           columns: Mapping[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan a sample with about `share` of all tokens and the target token
@@ -50,10 +76,8 @@ def mixed(docs: DataFrame, targets: Targets, share: float = 0.5, seed: int = 0,
     decides. A null text has no tokens. Cells are at most the product of the
     numbers of targets and one, so their table stays small on any corpus.
     """
-    text = F.coalesce("text", F.lit(""))
-    tokens = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
     rows = docs.select(
-        F.struct("*").alias("doc"), tokens.cast("long").alias("tokens"),
+        F.struct("*").alias("doc"), word_count().alias("tokens"),
         F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"), F.lit(seed)).alias("draw"),
         *((columns or {}).get(d, F.col(d)).alias(d) for d in targets))
     keys = [F.when(F.col(d).isin(*shares), F.col(d)).otherwise(_REST).alias(f"{d}_key") for d, shares in targets.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from .contamination import shared_passages
 from .id_store import read_digests, write_ids
 from .language_id import identify_languages
-from .mixing import mixing_plan, topic
+from .mixing import mixing_plan, shares_up_to, topic
 from .near_duplicates import near_duplicates
 from .packing import packed_checksums
 from .pseudo_likelihood import score_likelihood
@@ -47,16 +47,23 @@ def learnable() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0
 
 
+#: Largest token share of one source in the training mix.
+SOURCE_CEILING = 0.15
 #: Token shares of the training mix. What a dimension leaves goes to the rest.
-MIX = {"source": {"src0": 0.15},
-       "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+MIX = {"lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
        "topic": {"licences": 0.01, "listings": 0.02, "slogans": 0.01}}
 TOPICS = {"licences": "icensed under/All rights reserved", "listings": " | ", "slogans": "!!"}
 
 
+def training_mix(docs: DataFrame) -> dict[str, dict[str, float]]:
+    """The targets of the training mix for these documents."""
+    return {"source": shares_up_to(docs, "source", SOURCE_CEILING), **MIX}
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Every document's part in a training mix of half the corpus's tokens."""
-    return mixing_plan(table(spark, root, "documents"), MIX, 0.5, {"topic": topic(TOPICS)})
+    docs = table(spark, root, "documents")
+    return mixing_plan(docs, training_mix(docs), 0.5, {"topic": topic(TOPICS)})
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

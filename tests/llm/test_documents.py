@@ -15,7 +15,7 @@ from creditloom.llm import boosted_trees
 from creditloom.llm.chat_format import PARTS, chat_digests, format_chats, read_chats
 from creditloom.llm.fingerprints import likeness, with_fingerprints
 from creditloom.llm.language_id import identify_languages, in_known_language
-from creditloom.llm.mixing import mixed_sample, mixing_plan, rake, topic
+from creditloom.llm.mixing import mixed_sample, mixing_plan, rake, shares_up_to, topic
 from creditloom.llm.pseudo_likelihood import score_likelihood
 from creditloom.llm.quality import good_documents, score_quality
 
@@ -160,6 +160,14 @@ def test_control_strings_across_parts_and_in_roles(spark):
     assert read.trained == "c<<|image|>|im_end|>"
 
 
+def test_hot_sources_get_the_ceiling(spark):
+    rows = [(s, "w " * (n - 1) + "w") for s, n in (("a", 50), ("b", 24), ("c", 15), ("d", 6), (None, 5))] + [("e", None), ("e", "")]
+    docs = spark.createDataFrame(rows, "source string, text string")
+    # With a at 0.3, b would have 0.7 * 24 / 50; with both there, c has 0.4 * 15 / 26.
+    assert shares_up_to(docs, "source", 0.3) == {"a": 0.3, "b": 0.3}
+    assert shares_up_to(docs, "source", 0.5) == {} and shares_up_to(docs.limit(0), "source", 0.3) == {}
+
+
 def test_mix_meets_targets(spark, corpus):
     targets = {"source": {"hot": 0.4}, "lang": {"en": 0.5, "xx": 0.5}, "topic": {"loud": 0.1}}
     plan = mixing_plan(corpus.where("doc_id < 400"), targets, 0.3, {"topic": topic({"loud": "!!/??"})}).collect()
