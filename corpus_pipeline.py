@@ -36,7 +36,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with the target shares of sources, languages and topics."""
-    return mixed_sample(docs, queries.MIX, 0.5, {"topic": topic(queries.TOPICS)})
+    return mixed_sample(docs, queries.training_mix(docs), 0.5, {"topic": topic(queries.TOPICS)})
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
