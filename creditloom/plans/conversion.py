@@ -70,10 +70,10 @@ def enriched_issuers(b: Book, options: ConvertOptions) -> DataFrame:
 
 
 def corporate_waterfall(b: Book, options: ConvertOptions) -> tuple[DataFrame, DataFrame]:
-    """The final corporate loadings, persisted, and the audit of how they came about."""
+    """The final corporate loadings and the audit of how they came about."""
     model = enrich.FactorModel.of(b.firm_factors, b.factor_codes)
     decisions = enrich.loading_decisions(enrich.gc_issuers(b.issuers, options.peer_column), b.factor_loadings, model, options)
-    final = enrich.corporate_loadings(decisions, b.factor_loadings, model, options).persist()
+    final = enrich.corporate_loadings(decisions, b.factor_loadings, model, options)
     return final, enrich.enrichment_audit(decisions, final)
 
 
@@ -85,6 +85,11 @@ def with_corporate(loadings: DataFrame, final: DataFrame) -> DataFrame:
     return loadings.where(~F.coalesce(F.col("asset_class") == enrich.GC, F.lit(False))).unionByName(corp)
 
 
+def converted_loadings(b: Book, options: ConvertOptions) -> DataFrame:
+    """All loading rows after the corporate waterfall."""
+    return with_corporate(b.factor_loadings, corporate_waterfall(b, options)[0])
+
+
 def convert(b: Book, options: ConvertOptions = DEFAULTS) -> Bundle:
     """All bundle tables of a book (see ``convert_book``)."""
     b.require("issuers", "factor_loadings", "instruments", "lgd_points")
@@ -92,7 +97,7 @@ def convert(b: Book, options: ConvertOptions = DEFAULTS) -> Bundle:
     issuers, loadings, audit, shared = b.issuers, b.factor_loadings, None, ()
     if b.firm_factors is not None:
         final, audit = corporate_waterfall(b, options)
-        issuers, loadings, shared = enriched_issuers(b, options), with_corporate(loadings, final), (final,)
+        issuers, loadings, shared = enriched_issuers(b, options), with_corporate(loadings, final), (final.persist(),)
     issuers = issuer_rows(issuers, b.pd_points, options)
     cohorts = inst_ops.issuer_cohorts(b.issuers, b.pd_points).withColumnRenamed("counterpartyName", "Name")
     loadings = loading_table_rows(loadings, b.issuers)
