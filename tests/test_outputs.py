@@ -47,6 +47,18 @@ def test_one_valid_document_for_each_type(spark, tmp_path):
         assert {len(p) for p in file[1:]} == {inputs}
 
 
+def test_entities_are_not_dealt_by_request(spark, capsys):
+    """Nearly all entities are instruments, so one task would get them."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        described(spark, ENTITIES, [("Interest", "All"), ("TotalValue", "GC")]).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert dealt and all("entity#" in line for line in dealt)
+
+
 def test_instruments_without_parent(spark, data_root):
     b = read_book(spark, f"{data_root}/odd", ("instruments", "issuers"))
     issuers = {r[0].strip() for r in b.issuers.select("counterpartyName").collect() if r[0]}
