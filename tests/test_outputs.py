@@ -9,7 +9,8 @@ from xml.etree import ElementTree
 from creditloom.plans.instruments import instruments_without_parent
 from creditloom.plans.outputs import describe_output_rows, select_output_rows, write_output_requests
 from creditloom.sources.book import read_book
-from creditloom.streaming.jobs import stream_principal_schedules
+from creditloom.sources.schemas import BOOK_SCHEMAS
+from creditloom.streaming.jobs import stream_plain_holdings, stream_principal_schedules
 from creditloom.streaming.keyed import current_result
 
 ENTITIES = [("issuer", "A", "GC", False), ("issuer", "M", "AGENCYMBS", True), ("instrument", "A.x", "GC", False),
@@ -67,6 +68,19 @@ def test_instruments_without_parent(spark, data_root):
     assert got == {n for n in names if n.split(".")[0].strip() not in issuers}
 
 
+def test_one_batch_for_all_files_that_arrived(spark, tmp_path):
+    """Many small files must not mean as many recomputations of a large portfolio."""
+    rows = [("portfolio", "P", "A", f"x{k}", 1.0, k) for k in range(12)]
+    holdings = spark.createDataFrame(rows, "folder string, portfolioName string, counterpartyName string, instrumentName string, Weights double, line_no long")
+    spark.createDataFrame([], BOOK_SCHEMAS["instruments"]).write.parquet(str(tmp_path / "instruments.parquet"))
+    for part in (0, 1):
+        holdings.where(f"line_no % 2 = {part}").repartition(5).write.mode("append").parquet(str(tmp_path / "in"))
+        got = stream_plain_holdings(spark, str(tmp_path / "in"), str(tmp_path), str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+        assert sorted((r.ParameterSetIndex, r.Asset) for r in got.collect()) == [(n, f"A.x{k}") for n, k in enumerate(
+            [k for k in range(12) if part or k % 2 == 0], 1)]
+        assert len(list(Path(tmp_path, "state", "result").glob("batch_id=*"))) == part + 1
+
+
 def test_stream_keeps_rejects(spark, data_root, tmp_path):
     root = f"{data_root}/sf0.001"
     flows = read_book(spark, root, ("cashflows",)).cashflows
