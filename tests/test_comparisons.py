@@ -12,7 +12,7 @@ import pytest
 from creditloom.operators import dimensions
 from creditloom.operators.diff import bundle_differences, differing_rows
 from creditloom.operators.indexing import first_k_in_order
-from creditloom.operators.portfolios import identical_pairs
+from creditloom.operators.portfolios import compose, identical_pairs
 
 
 def test_differing_rows_are_a_multiset_difference(spark):
@@ -61,3 +61,20 @@ def test_patterns_find_the_smallest_code(spark, monkeypatch, block_rows):
         except re.error:
             return None
     assert sorted(map(tuple, got.collect()), key=str) == sorted({(v, code(v)) for v in values if v is not None}, key=str)
+
+
+def test_composites_store_each_portfolio_once(spark):
+    """A composite must not cost another copy or comparison of all portfolios. Names are made up."""
+    base = spark.createDataFrame([(n, k, f"{n}{k}", 1.0, None) for n in ("A", "B", "C") for k in range(1, 101)],
+                                 "Name string, ParameterSetIndex int, Asset string, Weight double, CurrencyHedge string")
+    stored = []
+
+    def store(df):
+        stored.append(df.count())
+        return df.localCheckpoint()
+
+    built = compose(base, [("AB", ["A", "B"]), ("Twin", ["C"]), ("BA", ["B", "A"]), ("ABC", ["AB", "C"]), ("None", ["Twin"])], store)
+    assert {r.Name: r["count"] for r in built.holdings.groupBy("Name").count().collect()} == {"AB": 200, "ABC": 300}
+    assert built.skipped == [("Twin", "identical to an existing portfolio"), ("BA", "identical to an existing portfolio"), ("None", "missing member")]
+    # The base, four results, and a fingerprint for each of the portfolios.
+    assert sum(stored) == 300 + 200 + 100 + 200 + 300 + 3 + 4
