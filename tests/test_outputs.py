@@ -9,6 +9,7 @@ from xml.etree import ElementTree
 from creditloom.plans.instruments import instruments_without_parent
 from creditloom.plans.outputs import describe_output_rows, select_output_rows, write_output_requests
 from creditloom.sources.book import read_book
+from creditloom.sources.requests import write_request_documents
 from creditloom.sources.schemas import BOOK_SCHEMAS
 from creditloom.streaming.jobs import stream_plain_holdings, stream_principal_schedules
 from creditloom.streaming.keyed import current_result
@@ -48,6 +49,16 @@ def test_one_valid_document_for_each_type(spark, tmp_path):
         assert {len(p) for p in file[1:]} == {inputs}
 
 
+def test_long_document_is_written_by_many_tasks(spark, tmp_path):
+    """Its files, put together in the order of their names, are the document."""
+    names = [f"n{k:04d}" for k in range(1000)]
+    write_request_documents(described(spark, [("instrument", n, "GC", False) for n in names], [("Price", "All")]), str(tmp_path / "requests"), file_rows=100)
+    parts = [f.read_text(encoding="utf-8") for f in sorted(Path(tmp_path, "requests", "output_type=Price").glob("part-*"))]
+    assert max(p.count("<parameter") for p in parts) < 500
+    [file] = ElementTree.fromstring("".join(parts))
+    assert [p.get("id") for p in file[1:]] == [f"Root.{n}.Price" for n in names]
+
+
 def test_entities_are_not_dealt_by_request(spark, capsys):
     """Nearly all entities are instruments, so one task would get them."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
