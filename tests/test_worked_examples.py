@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import tenor_columns
+from creditloom.operators import indexing
 from creditloom.operators.curves import interpolate_monthly, repair_pd_curves
 from creditloom.operators.indexing import index_in_order
 from creditloom.operators.loadings import normalised_exposure
@@ -96,3 +97,14 @@ def test_index_survives_small_buckets(spark):
     df = spark.range(1, 501).select(F.lit("k").alias("key"), F.col("id").alias("line_no"))
     out = index_in_order(df, ["key"], "line_no", bucket_width=7)
     assert all(r["ParameterSetIndex"] == r["line_no"] for r in out.collect())
+
+
+def test_numbering_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "TASK_ROWS", 10)
+    df = spark.range(1, 501).select(F.when(F.col("id") % 5 > 0, "k").alias("key"), F.col("id").alias("line_no"))
+    kinds = spark.createDataFrame([("k", "a"), ("k", "b"), ("other", "a"), (None, "a")], "key string, kind string")
+    out = index_in_order(df, ["key"], "line_no", attach=kinds, bucket_width=7)
+    assert out.rdd.getNumPartitions() == 51
+    lines = [n for n in range(1, 501) if n % 5]
+    expected = [(kind, n, k) for kind in "ab" for k, n in enumerate(lines, 1)]
+    assert sorted((r["kind"], r["line_no"], r["ParameterSetIndex"]) for r in out.collect()) == expected
