@@ -75,6 +75,8 @@ def test_text_and_numbers_survive(spark, tmp_path):
     got = bundle.read_bundle(spark, str(tmp_path / "b")).tables["principal"].collect()
     assert {(r.Name, r.ParameterSetIndex, r.Date, r.PaymentAmount) for r in got} == {r[:4] for r in rows}
     assert {(r.asset_class, r.has_pd_curve) for r in got} == {("GC", False)}
+    counted = bundle.count_tables(spark, str(tmp_path / "b")).collect()
+    assert [(r.table_kind, r.row_count, r.distinct_names) for r in counted] == [("principal", len(names), len(names) - 1)]
 
 
 @pytest.mark.parametrize("version,kept", [("10.5", False), ("10.6", True), ("10.7", True), ("11.0", True), ("10", False), ("", False), (None, False)])
