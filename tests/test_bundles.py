@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators import indexing
 from creditloom.plans.conversion import WRITE_ORDER, convert, write_converted
 from creditloom.plans.records import SERIES, records
 from creditloom.sources import bundle
@@ -42,6 +43,19 @@ def test_files_follow_each_other_in_order(converted):
         assert len(list(table.glob("*.csv"))) <= 8
 
 
+def test_tasks_have_ranges_of_names_so_that_payments_are_written_as_they_lie(converted, monkeypatch):
+    monkeypatch.setattr(indexing, "TASK_ROWS", 20)
+    made = convert(converted[0])
+    assert made.in_ranges == {"principal", "coupon", "mean_lgd", "k"}
+    for kind in made.in_ranges:
+        tasks: dict[int, list] = {}
+        for task, name, index in made.tables[kind].select(F.spark_partition_id(), "Name", "ParameterSetIndex").collect():
+            tasks.setdefault(task, []).append((name.encode(), index))
+        ends = [end for _, keys in sorted(tasks.items()) for end in (min(keys), max(keys))]
+        assert len(tasks) > 1 and ends == sorted(ends), kind
+    made.release()
+
+
 def test_tables_read_back_as_converted(spark, converted):
     book, out = converted
     made, found = convert(book), bundle.read_bundle(spark, out)
